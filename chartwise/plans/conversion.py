@@ -73,7 +73,8 @@ def current_event_versions(spark: SparkSession, root: str, as_of=None) -> DataFr
 # ------------------------------------------------------------------ flatten
 
 def flatten_event_tree_frames(
-    events: DataFrame, as_of, days: int, mapping: DataFrame | None = None
+    events: DataFrame, as_of, days: int, mapping: DataFrame | None = None,
+    visits: DataFrame | None = None,
 ) -> DataFrame:
     """Form -> section -> result triples of live rows, forms within the look-back.
 
@@ -82,7 +83,8 @@ def flatten_event_tree_frames(
     (not the form itself); a result is a live child of a section.  Repeated
     rows multiply.  With ``mapping`` (usable crosswalk rows) given, only
     forms, sections and results that some mapping row names are scanned;
-    the crosswalk join still decides the final match.
+    the crosswalk join still decides the final match.  With ``visits`` (a
+    frame of ``encntr_id``) given, only forms of those visits are read.
     """
     live = current_event_versions_frames(events, as_of)
     form_from = ts_lit(temporal.days_before(as_of, days))
@@ -116,6 +118,8 @@ def flatten_event_tree_frames(
         results = semi_join(results, codes, "event_cd")
         forms = semi_join(forms, form_names, "form_name")
         sections = semi_join(sections, section_names, "section_name")
+    if visits is not None:
+        forms = semi_join(forms, visits.select("encntr_id").distinct(), "encntr_id")
     return flatten_three_levels(forms, sections, results).select(*FLAT_COLUMNS)
 
 
@@ -143,9 +147,10 @@ def map_results(flat: DataFrame, mapping: DataFrame) -> DataFrame:
     return flat.join(mapping, cond, "inner").drop("cerner_form", "cerner_section", "event_code")
 
 
-def mapped_results(events: DataFrame, lines: DataFrame, file_name: str, as_of, days: int) -> DataFrame:
+def mapped_results(events: DataFrame, lines: DataFrame, file_name: str, as_of, days: int,
+                   visits: DataFrame | None = None) -> DataFrame:
     mapping = usable_crosswalk(lines, file_name)
-    flat = flatten_event_tree_frames(events, as_of, days, mapping=mapping)
+    flat = flatten_event_tree_frames(events, as_of, days, mapping=mapping, visits=visits)
     return map_results(flat, mapping)
 
 
@@ -219,9 +224,14 @@ def merge_converted(recoded: DataFrame) -> DataFrame:
 def convert_frames(
     events: DataFrame, person: DataFrame, person_alias: DataFrame, encntr_alias: DataFrame,
     lines: DataFrame, file_name: str, rules, as_of, days: int, recode_values: bool = True,
+    visits: DataFrame | None = None,
 ) -> DataFrame:
-    """A whole conversion over DataFrames; ``rules`` None keeps the raw values."""
-    mapped = mapped_results(events, lines, file_name, as_of, days)
+    """A whole conversion over DataFrames; ``rules`` None keeps the raw values.
+
+    ``visits`` restricts the conversion to forms of the given visits (used
+    by the incremental job to recompute only what a batch touched).
+    """
+    mapped = mapped_results(events, lines, file_name, as_of, days, visits=visits)
     extracted = extract_patients(mapped, person, person_alias, encntr_alias, as_of)
     value = rc.recode(rules) if (recode_values and rules is not None) else F.col("result_val")
     return merge_converted(extracted.withColumn("epic_data_val", value)).select(*OUTPUT_COLUMNS)

@@ -19,6 +19,8 @@ from chartwise.plans import pivots as pv
 from chartwise.plans import staff as st
 from chartwise.plans.sqltext import render, run_params
 from chartwise.sources import crosswalk as cw
+from chartwise.streaming.event_versions import STREAM_CURRENT_EVENT_VERSIONS_SQL
+from chartwise.streaming.session_counts import STREAM_SESSION_COUNTS_SQL
 
 
 def _convert(file: str, rules, days: int, as_of=None) -> str:
@@ -150,9 +152,16 @@ def reference_sql(name: str, as_of=None) -> str:
         "session_user_mismatch": st.SESSION_USER_MISMATCH_SQL,
         "staff_without_profile": st.STAFF_WITHOUT_PROFILE_SQL,
         "staff_role_history": st.STAFF_ROLE_HISTORY_SQL,
+        "staff_account_clusters": st.STAFF_ACCOUNT_CLUSTERS_SQL,
     }
     if name in staff_sql:
         return _staff(staff_sql[name], as_of)
+    if name == "stream_session_counts":
+        return STREAM_SESSION_COUNTS_SQL
+    if name == "stream_current_event_versions":
+        return STREAM_CURRENT_EVENT_VERSIONS_SQL
+    if name == "incremental_convert_exam":
+        return reference_sql("convert_exam", as_of)
     if name == "staff_assignments":
         return _staff(st.STAFF_ASSIGNMENTS_SQL, as_of, limit=config.ASSIGNMENT_LIMIT)
     raise KeyError(f"no reference SQL for {name!r}")

@@ -717,3 +717,37 @@ SELECT d.personnel_id, count(*) AS n_versions,
        min(rpt_extract_dttm) AS first_extract, any_value(cur.current_role) AS current_role
 FROM d JOIN cur ON cur.personnel_id = d.personnel_id
 GROUP BY d.personnel_id"""
+
+
+def staff_account_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Directory accounts grouped transitively by shared alias values (context and id, issuer ignored)."""
+    from chartwise.operators.components import connected_components
+    from chartwise.session import shared_dir
+
+    shared_dir(spark)
+    pa = Tables(spark, root).personnel_alias
+    membership = pa.select(
+        F.col("personnel_id").alias("node"), F.struct("alias_context", "alias_id").alias("key")
+    )
+    comps = connected_components(membership)
+    return comps.select(
+        F.col("node").alias("personnel_id"), F.col("component").alias("cluster_id"),
+        F.col("size").cast("bigint").alias("cluster_size"),
+    )
+
+
+STAFF_ACCOUNT_CLUSTERS_SQL = """
+WITH RECURSIVE ids AS (SELECT DISTINCT personnel_id AS node FROM personnel_alias),
+links AS (
+  SELECT DISTINCT a.personnel_id AS src, b.personnel_id AS dst
+  FROM personnel_alias a JOIN personnel_alias b
+    ON a.alias_context = b.alias_context AND a.alias_id = b.alias_id
+),
+reach(node, other) AS (
+  SELECT node, node FROM ids
+  UNION
+  SELECT r.node, l.dst FROM reach r JOIN links l ON l.src = r.other
+),
+comp AS (SELECT node, min(other) AS cluster_id FROM reach GROUP BY node)
+SELECT node AS personnel_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size
+FROM comp"""
