@@ -299,6 +299,12 @@ def exam_conversion(spark: SparkSession, root: str, as_of=None, days: int = conf
     return _convert_tables(spark, root, config.EXAM_MAP, rc.exam_rules(), as_of, days)
 
 
+def forms_conversion(spark: SparkSession, root: str, as_of=None, days: int = config.FORMS_DAYS) -> DataFrame:
+    """The forms conversion as a lazy DataFrame (nothing written)."""
+    as_of = temporal.resolve_as_of(spark, as_of)
+    return _convert_tables(spark, root, config.FORMS_MAP, rc.prescription_rules(), as_of, days)
+
+
 def pivot_column(area, element, cui):
     """``area_element_cui`` with spaces and '/' in the area, spaces in the element and
     '#' in the concept id replaced by '_'; NULL if any part is NULL."""

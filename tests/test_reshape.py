@@ -72,3 +72,27 @@ def test_pivot_column_names(spark):
     df = spark.createDataFrame([("Main Exam/X", "Right Eye", "C#1"), ("A", None, "C#2")], "a string, e string, c string")
     out = [r[0] for r in df.select(pivot_column(F.col("a"), F.col("e"), F.col("c"))).collect()]
     assert out == ["Main_Exam_X_Right_Eye_C_1", None]
+
+
+def test_suggestions_recover_held_out_targets(spark, data_dir):
+    """Hold out a third of the mapped result kinds and check the model ranks their true target."""
+    from chartwise.plans import conversion, suggestions
+    from chartwise.sources.tables import Tables
+
+    root = f"{data_dir}/sf0.01"
+    t = Tables(spark, root)
+    mapping = conversion.usable_crosswalk(t.code_map_csv, "exam_map.csv")
+    flat = conversion.flatten_event_tree_frames(t.clinical_event, "2026-06-15 08:30:00", 365)
+    mapped = conversion.map_results(flat, mapping)
+    held = F.pmod(F.xxhash64("result_title"), F.lit(3)) == 0
+    train, test = mapped.filter(~held), mapped.filter(held)
+    kinds = ["result_title", "epic_exam_area", "epic_data_element", "epic_cui"]
+    truth = {(r[0], r[1], r[2], r[3]) for r in test.select(*kinds).distinct().collect()}
+    out = suggestions.suggest_targets(train, test.select(*kinds[:1], "result_val", *kinds[1:]),
+                                      ["result_title"], top=3).collect()
+    suggested = {(r["result_title"], r["epic_exam_area"], r["epic_data_element"], r["epic_cui"]) for r in out}
+    titles = {k[0] for k in truth}
+    known_targets = {tuple(r) for r in train.select(*kinds[1:]).distinct().collect()}
+    reachable = {k for k in truth if k[1:] in known_targets}
+    hits = {k[0] for k in reachable if k in suggested}
+    assert titles and len(hits) >= 0.5 * len({k[0] for k in reachable})
