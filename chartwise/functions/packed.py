@@ -26,11 +26,19 @@ def packed_time(c: Column) -> Column:
 
 
 def packed_timestamp(c: Column) -> Column:
-    """Characters 3-16 read as ``yyyyMMddHHmmss``; NULL unless a real calendar date-time."""
+    """Characters 3-16 read as ``yyyyMMddHHmmss``; NULL unless a real calendar date-time.
+
+    Built from its parts as a zone-less timestamp, so the session time zone
+    never shifts a value.
+    """
     digits = _slice(c, 3, 14)
-    parsed = F.try_to_timestamp(digits, F.lit("yyyyMMddHHmmss"))
-    ok = digits.rlike("^[0-9]{14}$")
-    return F.when(ok, parsed.cast("timestamp_ntz"))
+
+    def part(pos: int, n: int) -> Column:
+        return F.substring(digits, pos, n).cast("int")
+
+    ok = digits.rlike("^[0-9]{14}$") & (part(13, 2) < 60)
+    parsed = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), part(13, 2))
+    return F.when(ok, parsed)
 
 
 def display_timestamp(ts: Column) -> Column:
