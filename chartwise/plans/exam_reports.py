@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,3 +132,58 @@ def normal_phrase_sql() -> str:
         parts.append(f"WHEN result_title = {q(title)} AND epic_data_element = {q(element)} THEN {q(normal)}")
     parts.append("END")
     return "\n".join(parts)
+
+
+def conversion_changes(spark: SparkSession, root: str, as_of=None, previous=None,
+                       days: int = config.EXAM_DAYS) -> DataFrame:
+    """What the exam conversion at ``as_of`` changes against the run at ``previous``.
+
+    ``previous`` defaults to one day before ``as_of``.  One row per output key
+    present in either run whose value differs: ``status`` is 'added',
+    'removed' or 'changed', with the old and new merged values.  Keys may
+    hold NULL parts, so they are matched NULL-safely.
+    """
+    as_of = temporal.resolve_as_of(spark, as_of)
+    previous = temporal.to_datetime(previous) if previous is not None else as_of - dt.timedelta(days=1)
+    keys = ["mrn", "csn", "result_datetime", "epic_exam_area", "epic_data_element", "epic_cui"]
+    new = exam_conversion(spark, root, as_of, days).select(
+        *[F.col(k).alias(f"n_{k}") for k in keys], F.col("epic_data_val").alias("new_val")
+    )
+    old = exam_conversion(spark, root, previous, days).select(
+        *[F.col(k).alias(f"o_{k}") for k in keys], F.col("epic_data_val").alias("old_val")
+    )
+    cond = None
+    for k in keys:
+        c = new[f"n_{k}"].eqNullSafe(old[f"o_{k}"])
+        cond = c if cond is None else cond & c
+    joined = new.join(old, cond, "full_outer").withColumn("_in_new", F.col("new_val").isNotNull()).withColumn(
+        "_in_old", F.col("old_val").isNotNull()
+    )
+    status = (
+        F.when(~F.col("_in_old"), F.lit("added"))
+        .when(~F.col("_in_new"), F.lit("removed"))
+        .when(F.col("new_val") != F.col("old_val"), F.lit("changed"))
+    )
+    return joined.select(
+        *[F.when(F.col("_in_new"), F.col(f"n_{k}")).otherwise(F.col(f"o_{k}")).alias(k) for k in keys],
+        status.alias("status"), "old_val", "new_val",
+    ).filter(F.col("status").isNotNull())
+
+
+# Over ``converted`` (the run at as_of) and ``before`` (the earlier run).
+CONVERSION_CHANGES_SQL = """
+SELECT coalesce(n.mrn, o.mrn) AS mrn, coalesce(n.csn, o.csn) AS csn,
+       CASE WHEN n.epic_data_val IS NOT NULL THEN n.result_datetime ELSE o.result_datetime END AS result_datetime,
+       CASE WHEN n.epic_data_val IS NOT NULL THEN n.epic_exam_area ELSE o.epic_exam_area END AS epic_exam_area,
+       CASE WHEN n.epic_data_val IS NOT NULL THEN n.epic_data_element ELSE o.epic_data_element END AS epic_data_element,
+       CASE WHEN n.epic_data_val IS NOT NULL THEN n.epic_cui ELSE o.epic_cui END AS epic_cui,
+       CASE WHEN o.epic_data_val IS NULL THEN 'added' WHEN n.epic_data_val IS NULL THEN 'removed'
+            ELSE 'changed' END AS status,
+       o.epic_data_val AS old_val, n.epic_data_val AS new_val
+FROM converted n FULL OUTER JOIN before o
+  ON n.mrn IS NOT DISTINCT FROM o.mrn AND n.csn IS NOT DISTINCT FROM o.csn
+ AND n.result_datetime IS NOT DISTINCT FROM o.result_datetime
+ AND n.epic_exam_area IS NOT DISTINCT FROM o.epic_exam_area
+ AND n.epic_data_element IS NOT DISTINCT FROM o.epic_data_element
+ AND n.epic_cui IS NOT DISTINCT FROM o.epic_cui
+WHERE o.epic_data_val IS NULL OR n.epic_data_val IS NULL OR n.epic_data_val <> o.epic_data_val"""

@@ -9,8 +9,11 @@ plans against an independent formulation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from chartwise import config
 from chartwise.functions import recode as rc
+from chartwise.functions import temporal
 from chartwise.plans import conversion as cv
 from chartwise.plans import crosswalks as xc
 from chartwise.plans import event_quality as eq
@@ -106,6 +109,12 @@ def reference_sql(name: str, as_of=None) -> str:
         return _over_converted(er.EXAM_NORMAL_RATES_SQL, er.YEAR_DAYS, as_of)
     if name == "patient_exam_timeline":
         return _over_converted(er.PATIENT_EXAM_TIMELINE_SQL, er.YEAR_DAYS, as_of)
+    if name == "conversion_changes":
+        t = temporal.resolve_as_of(None, as_of)
+        before = render(cv.CONVERT_SQL, file=config.EXAM_MAP, recode=exam,
+                        **run_params(t - dt.timedelta(days=1), days=config.EXAM_DAYS))
+        return _over_converted("WITH before AS (" + before + ")\n" + er.CONVERSION_CHANGES_SQL,
+                               config.EXAM_DAYS, as_of)
     if name == "near_miss_normal_texts":
         prefix = render("WITH " + cv.MAPPED_CTE_SQL, file=config.EXAM_MAP, **p30)
         return _with(prefix, render(er.NEAR_MISS_NORMAL_TEXTS_SQL, recode=exam,
