@@ -14,18 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(membership: DataFrame, node: str = "node", key: str = "key",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(membership: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """``node``, ``component`` (smallest node of its component) and ``size`` for every node.
 
-    ``membership`` holds (node, key) rows; nodes sharing a key are linked.
+    ``membership`` holds (node, key) rows; nodes sharing a key are linked.  Runs until no label
+    changes, however long the chains are.
     """
     m = membership.select(F.col(node).alias("node"), F.col(key).alias("key")).filter(
         F.col("node").isNotNull()
     ).distinct().checkpoint()
     labels = m.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     edges = m.filter(F.col("key").isNotNull())
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
         cand = edges.join(key_min, "key").groupBy("node").agg(F.min("klabel").alias("cand"))
         step = labels.join(cand, "node", "left").select(
@@ -35,11 +36,9 @@ def connected_components(membership: DataFrame, node: str = "node", key: str = "
         jumped = step.join(hop, step["label"] == hop["_via"], "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("_via_label"), F.col("label"))).alias("label")
         ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").filter(
+        changed = not jumped.join(labels.withColumnRenamed("label", "_old"), "node").filter(
             F.col("label") != F.col("_old")
-        ).limit(1).count()
+        ).isEmpty()
         labels = jumped
-        if changed == 0:
-            break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
