@@ -1,0 +1,27 @@
+"""Intermediate tables in the shared folder, and row batches as Python texts."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from chartwise.session import new_run_dir
+
+
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared folder and read it back.
+
+    What follows starts from files that every executor can read, so a lost
+    executor costs its running tasks only.
+    """
+    path = f"{new_run_dir(df.sparkSession, label)}.parquet"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def texts(column: pa.Array | pa.ChunkedArray) -> Iterator[str]:
+    """The texts of an Arrow string column, one at a time; null counts as empty."""
+    for value in column:
+        yield value.as_py() or ""
