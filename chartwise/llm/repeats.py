@@ -33,13 +33,14 @@ from chartwise.llm.stages import texts
 from chartwise.sources.tables import read_table
 
 LENGTH = 50
-LEAD = 24
+LEAD = 20
 SPAN = LENGTH - LEAD + 1
 MIX = np.uint64(0x9E3779B97F4A7C15)
 # Texts are searched in blocks of this many bytes; a place in a block fits 24 bits.
 BLOCK = 1 << 22
 PLACE = np.uint64((1 << 24) - 1)
-BUCKETS = 1 << 16
+# Hashes are dealt by their first 14 bits and compared by the 32 that follow.
+BUCKET_BITS, REST_BITS = 14, 32
 # Suffixes sorted at once, and anchors collected before they are dealt out.
 SUFFIXES = 40_000
 ANCHORS = 2_000_000
@@ -53,13 +54,14 @@ def words_at(buffer: bytes, offset: int = 0) -> np.ndarray:
 
 
 def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The chosen suffixes of a text: place, first and last string they stand for, hash of the lead."""
+    """The chosen suffixes of a text: place, first and last string they stand for, hash of
+    the leading bytes."""
     found = []
     for base in range(0, len(text) - LENGTH + 1, BLOCK):
         block = text[base:base + BLOCK + LENGTH - 1]
         n = len(block) - LEAD + 1
         mixed = words_at(block)[:n] * MIX
-        for offset in (8, 16):
+        for offset in (8, LEAD - 8):
             mixed ^= mixed >> np.uint64(29)
             mixed += words_at(block, offset)[:n]
             mixed *= MIX
@@ -74,7 +76,8 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
         first = np.flatnonzero(np.diff(place, prepend=-1))
         last = np.append(first[1:], len(place)) - 1
         lead = mixed[place[first]] * MIX
-        found.append((place[first] + base, first + base, last + base, lead ^ lead >> np.uint64(31)))
+        lead ^= lead >> np.uint64(31)
+        found.append((place[first] + base, first + base, last + base, lead >> np.uint64(64 - BUCKET_BITS - REST_BITS)))
     if not found:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
     return tuple(np.concatenate(c) for c in zip(*found))
@@ -96,7 +99,7 @@ def numbered(docs: DataFrame) -> DataFrame:
     """Rows as ``doc`` (null ids last), ``row`` (tells rows with the same id apart) and ``text``."""
     return docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
-        F.xxhash64("doc_id", "text").alias("row"), "text")
+        F.hash("text").alias("row"), "text")
 
 
 def shared_leads(rows: DataFrame) -> DataFrame:
@@ -107,15 +110,19 @@ def shared_leads(rows: DataFrame) -> DataFrame:
 
         def bundles() -> pa.RecordBatch:
             lead, doc = np.concatenate(leads), np.concatenate(docs)
-            bucket = (lead >> np.uint64(48)).astype(np.int32)
+            bucket = (lead >> np.uint64(REST_BITS)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-            rest, doc = (lead[order] >> np.uint64(16)).astype("<u4"), doc[order]
-            parts = [(rest[a:b].tobytes(), doc[a:b].tobytes()) for a, b in zip(cuts, [*cuts[1:], len(order)])]
-            rests, owners = zip(*parts)
+            base = int(doc.min())
+            # Documents read together mostly have ids close to each other, which need few bytes.
+            near = (doc[order].astype(np.uint64) - np.uint64(base % 2**64))
+            near = near.astype(next(k for k in ("<u2", "<u4", "<u8") if near.max() <= np.iinfo(k).max))
+            rest = lead[order].astype("<u4")
+            rests, owners = zip(*(
+                (rest[a:b].tobytes(), near[a:b].tobytes()) for a, b in zip(cuts, [*cuts[1:], len(order)])))
             return pa.RecordBatch.from_arrays(
-                [pa.array(bucket[order][cuts]), pa.array(rests, pa.binary()), pa.array(owners, pa.binary())],
-                ["bucket", "rests", "docs"])
+                [pa.array(bucket[order][cuts]), pa.array(rests, pa.binary()), pa.array(owners, pa.binary()),
+                 pa.array([base] * len(cuts), pa.int64())], ["bucket", "rests", "docs", "base"])
 
         for batch in batches:
             for doc, text in zip(batch["doc"].to_pylist(), texts(batch["text"])):
@@ -131,10 +138,13 @@ def shared_leads(rows: DataFrame) -> DataFrame:
             yield bundles()
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def several(rows: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
-            rest = np.frombuffer(b"".join(r for _, r, _ in rows), "<u4").astype(np.int64)
-            doc = np.frombuffer(b"".join(d for *_, d in rows), np.int64)
-            lead = np.repeat([b << 32 for b, *_ in rows], [len(r) // 4 for _, r, _ in rows]) + rest
+        def several(rows: list[tuple[int, bytes, bytes, int]]) -> pa.RecordBatch:
+            sizes = [len(r) // 4 for _, r, *_ in rows]
+            rest = np.frombuffer(b"".join(r for _, r, *_ in rows), "<u4").astype(np.int64)
+            doc = np.concatenate([
+                np.frombuffer(d, f"<u{len(d) // n}").astype(np.uint64) + np.uint64(base % 2**64)
+                for (*_, d, base), n in zip(rows, sizes)]).view(np.int64)
+            lead = np.repeat([b << REST_BITS for b, *_ in rows], sizes) + rest
             order = np.lexsort((doc, lead))
             lead, doc = lead[order], doc[order]
             cuts = np.flatnonzero(np.diff(lead, prepend=-1))
@@ -144,7 +154,7 @@ def shared_leads(rows: DataFrame) -> DataFrame:
 
         rows, held = [], 0
         for batch in batches:
-            for row in zip(*(batch[c].to_pylist() for c in ("bucket", "rests", "docs"))):
+            for row in zip(*(batch[c].to_pylist() for c in ("bucket", "rests", "docs", "base"))):
                 if held >= ANCHORS and row[0] != rows[-1][0]:
                     yield several(rows)
                     rows, held = [], 0
@@ -153,20 +163,21 @@ def shared_leads(rows: DataFrame) -> DataFrame:
         if rows:
             yield several(rows)
 
-    dealt = rows.select("doc", "text").mapInArrow(deal, "bucket int, rests binary, docs binary")
+    dealt = rows.select("doc", "text").mapInArrow(deal, "bucket int, rests binary, docs binary, base bigint")
     found = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(match, "doc bigint, lead bigint")
     return found.groupBy("doc").agg(F.collect_set("lead").alias("leads"))
 
 
-SUFFIX = "lead binary, row bigint, doc bigint, first bigint, around binary"
-REPEAT = "row bigint, doc bigint, first bigint, last bigint"
+SUFFIX = "lead bigint, row int, doc bigint, first bigint, last bigint, around binary"
+REPEAT = "row int, doc bigint, first bigint, last bigint"
+KINDS = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
 
 
 def suffixes(rows: DataFrame) -> DataFrame:
-    """Suffixes with shared leading bytes: ``around`` holds all the strings each stands for.
+    """Suffixes with shared leading bytes: ``around`` holds the strings ``first`` to ``last``.
 
-    Where the same strings were met in a smaller document of the task, all of them are repeats;
-    such a row carries only their number, under a lead that spreads it evenly.
+    Strings that were met in a smaller document of the same task are repeats already. A run of
+    them takes one row without ``around``.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,21 +187,27 @@ def suffixes(rows: DataFrame) -> DataFrame:
             for row, doc, text, leads in zip(
                     batch["row"].to_pylist(), batch["doc"].to_pylist(), unpacked(batch["packed"]), batch["leads"]):
                 place, first, last, lead = anchors(text)
-                known = np.isin((lead >> np.uint64(16)).astype(np.int64), leads.values.to_numpy())
+                known = np.isin(lead.astype(np.int64), leads.values.to_numpy())
+                start = end = -1  # of the run of repeats that is open
                 for at, a, b in zip(place[known].tolist(), first[known].tolist(), last[known].tolist()):
                     around = text[a:b + LENGTH]
                     key = hashlib.blake2b(around, digest_size=16).digest()
                     if met.setdefault(key, doc) < doc:
-                        out.append((key, row, doc, a, (b - a).to_bytes(1)))
+                        if a != end + 1 or start < 0:
+                            if start >= 0:
+                                out.append((hash((doc, start)), row, doc, start, end, None))
+                            start = a
+                        end = b
                     else:
                         met[key] = doc
-                        out.append((text[at:at + LEAD], row, doc, a, around))
+                        out.append((int.from_bytes(text[at:at + 8], signed=True), row, doc, a, b, around))
+                if start >= 0:
+                    out.append((hash((doc, start)), row, doc, start, end, None))
                 if len(met) > ANCHORS // 4:
                     met.clear()
-            columns = list(zip(*out)) or [()] * 5
-            kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["lead", "row", "doc", "first", "around"])
+            columns = list(zip(*out)) or [()] * len(KINDS)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(columns, KINDS)], [x.split()[0] for x in SUFFIX.split(", ")])
 
     return rows.mapInArrow(cut, SUFFIX)
 
@@ -219,43 +236,44 @@ def same_strings(buffer: bytes, starts: np.ndarray, length: int = LENGTH) -> np.
     return result
 
 
-def repeated_runs(rows: list[tuple]) -> tuple[np.ndarray, ...]:
-    """Row, document, first and last start of each run of strings that a smaller document has."""
-    _, row, doc, first, around = zip(*rows)
-    row, doc, first = (np.array(x, np.int64) for x in (row, doc, first))
-    settled = np.array([len(a) == 1 for a in around])
-    counts = np.array([a[0] + 1 if len(a) == 1 else len(a) - LENGTH + 1 for a in around])
-    sizes = np.fromiter(map(len, around), np.int64, len(around))
-    owner = np.repeat(np.arange(len(rows)), counts)
-    step = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    repeat = settled[owner]
-    open_ = np.flatnonzero(~repeat)
-    if len(open_):
-        starts = (np.cumsum(sizes) - sizes)[owner[open_]] + step[open_]
-        label = same_strings(b"".join(around), starts)
-        least = np.full(len(open_), NO_ID)
-        np.minimum.at(least, label, doc[owner[open_]])
-        repeat[open_] = doc[owner[open_]] > least[label]
-    new = repeat & np.append(True, (np.diff(owner) != 0) | ~repeat[:-1])
-    end = repeat & np.append((np.diff(owner) != 0) | ~repeat[1:], True)
-    a, b = np.flatnonzero(new), np.flatnonzero(end)
-    return row[owner[a]], doc[owner[a]], first[owner[a]] + step[a], first[owner[b]] + step[b]
+def repeated_runs(rows: list[tuple]) -> pa.RecordBatch:
+    """Runs of strings that a smaller document has; ``rows`` are whole groups of equal leads."""
+    settled = [r[1:5] for r in rows if r[5] is None]
+    rows = [r for r in rows if r[5] is not None]
+    found = [np.array(c, np.int64) for c in zip(*settled)] or [np.zeros(0, np.int64)] * 4
+    if rows:
+        row, doc, first, last = (np.array(c, np.int64) for c in list(zip(*rows))[1:5])
+        counts = last - first + 1
+        ends = np.cumsum(counts)
+        owner = np.repeat(np.arange(len(rows)), counts)
+        step = np.arange(len(owner)) - (ends - counts)[owner]
+        sizes = counts + LENGTH - 1
+        label = same_strings(b"".join(r[5] for r in rows), (np.cumsum(sizes) - sizes)[owner] + step)
+        least = np.full(len(owner), NO_ID)
+        np.minimum.at(least, label, doc[owner])
+        repeat = doc[owner] > least[label]
+        edge = np.diff(owner) != 0
+        a = np.flatnonzero(repeat & np.append(True, edge | ~repeat[:-1]))
+        b = np.flatnonzero(repeat & np.append(edge | ~repeat[1:], True))
+        more = row[owner[a]], doc[owner[a]], first[owner[a]] + step[a], first[owner[a]] + step[b]
+        found = [np.concatenate(c) for c in zip(found, more)]
+    names = [x.split()[0] for x in REPEAT.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array(found[0].astype(np.int32)), *map(pa.array, found[1:])], names)
 
 
 def find_repeats(found: DataFrame) -> DataFrame:
-    """Runs of repeated strings from suffixes that were dealt to ranges of leading bytes."""
+    """Runs of repeated strings from suffixes that are dealt to ranges of leading bytes."""
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [x.split()[0] for x in REPEAT.split(", ")]
         rows: list[tuple] = []
         for batch in batches:
-            for row in zip(*(batch[c].to_pylist() for c in ("lead", "row", "doc", "first", "around"))):
+            for row in zip(*(column.to_pylist() for column in batch.columns)):
                 if len(rows) >= SUFFIXES and row[0] != rows[-1][0]:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in repeated_runs(rows)], names)
+                    yield repeated_runs(rows)
                     rows = []
                 rows.append(row)
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in repeated_runs(rows)], names)
+            yield repeated_runs(rows)
 
     return found.repartitionByRange("lead").sortWithinPartitions("lead").mapInArrow(sort, REPEAT)
 
@@ -297,7 +315,7 @@ def with_unrepeated(docs: DataFrame, name: str = "unrepeated") -> DataFrame:
     gathered = runs.groupBy(F.col("row").alias("_row"), F.col("doc").alias("_doc")).agg(
         F.collect_list(F.struct("first", "last")).alias("_runs"))
     keyed = docs.withColumns({
-        "_row": F.xxhash64("doc_id", "text"), "_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)),
+        "_row": F.hash("text"), "_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)),
         "_packed": compressed("text"),
     }).drop("text")
     joined = keyed.join(gathered, ["_row", "_doc"], "left")
