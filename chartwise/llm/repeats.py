@@ -96,10 +96,11 @@ def unpacked(column: pa.Array) -> Iterator[bytes]:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """Rows as ``doc`` (null ids last), ``row`` (tells rows with the same id apart) and ``text``."""
+    """Rows as ``doc`` (null ids last), ``row`` (tells texts with the same id apart), ``text`` and ``rest``."""
     return docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
-        F.hash("text").alias("row"), "text")
+        F.hash("text").alias("row"), "text",
+        F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("rest"))
 
 
 def shared_leads(rows: DataFrame) -> DataFrame:
@@ -310,16 +311,12 @@ def with_unrepeated(docs: DataFrame, name: str = "unrepeated") -> DataFrame:
     nothing. Other columns pass through.
     """
     rows = numbered(docs)
-    packed = rows.select("doc", "row", compressed("text").alias("packed"))
+    # Both joins below read this table as a whole, so Spark shuffles the texts once for the two.
+    packed = rows.select("doc", "row", "rest", compressed("text").alias("packed"))
     runs = find_repeats(suffixes(packed.join(shared_leads(rows), "doc")))
-    gathered = runs.groupBy(F.col("row").alias("_row"), F.col("doc").alias("_doc")).agg(
-        F.collect_list(F.struct("first", "last")).alias("_runs"))
-    keyed = docs.withColumns({
-        "_row": F.hash("text"), "_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)),
-        "_packed": compressed("text"),
-    }).drop("text")
-    joined = keyed.join(gathered, ["_row", "_doc"], "left")
-    return joined.withColumn(name, without_runs("_packed", "_runs")).drop("_row", "_doc", "_packed", "_runs")
+    gathered = runs.groupBy("doc").agg(F.collect_list(F.struct("row", "first", "last")).alias("runs"))
+    own = F.filter("runs", lambda run: run["row"] == F.col("row"))
+    return packed.join(gathered, "doc", "left").select("rest.*", without_runs("packed", own).alias(name))
 
 
 @F.arrow_udf(T.StringType())
