@@ -28,7 +28,9 @@ BUCKETS = 1 << 16
 MIN_RATIO = -0.5
 # Trusted documents to learn from; the corpus side always counts every document.
 TRUSTED_ROWS = 20_000
-MEMO_WORDS = 400_000
+MEMO_WORDS = 250_000
+# Texts whose n-grams are counted at once.
+BLOCK_ROWS = 500
 
 PIECES = re.compile(rb"[0-9A-Za-z\x80-\xff]+|[^0-9A-Za-z\x80-\xff]+")
 VERDICT = (
@@ -94,11 +96,13 @@ def gram_counts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, sums = PieceCodes(), np.zeros((2, 2 * BUCKETS), np.int64)
         for batch in batches:
-            found = [grams(text.encode().split(), codes) for text in texts(batch["text"])]
-            good = [one for one, trusted in zip(found, batch["trusted"].to_pylist()) if trusted]
-            for row, parts in zip(sums, (found, good)):
-                if parts:
-                    row += np.bincount(np.concatenate(parts), minlength=2 * BUCKETS)
+            for at in range(0, len(batch), BLOCK_ROWS):
+                block = batch.slice(at, BLOCK_ROWS)
+                found = [grams(text.encode().split(), codes) for text in texts(block["text"])]
+                good = [one for one, trusted in zip(found, block["trusted"].to_pylist()) if trusted]
+                for row, parts in zip(sums, (found, good)):
+                    if parts:
+                        row += np.bincount(np.concatenate(parts), minlength=2 * BUCKETS)
         used = np.flatnonzero(sums[0])
         yield pa.RecordBatch.from_arrays(
             [pa.array(used), pa.array(sums[0][used]), pa.array(sums[1][used])], ["gram", "n_all", "n_trusted"],

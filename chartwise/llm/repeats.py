@@ -43,7 +43,7 @@ PLACE = np.uint64((1 << 24) - 1)
 BUCKET_BITS, REST_BITS = 14, 32
 # Suffixes sorted at once, and anchors collected before they are dealt out.
 SUFFIXES = 40_000
-ANCHORS = 2_000_000
+ANCHORS = 1_000_000
 
 NO_ID = (1 << 63) - 1
 
@@ -169,13 +169,14 @@ def shared_leads(rows: DataFrame) -> DataFrame:
     return found.groupBy("doc").agg(F.collect_set("lead").alias("leads"))
 
 
-SUFFIX = "lead bigint, row int, doc bigint, first bigint, last bigint, around binary"
+SUFFIX = "lead bigint, row int, doc bigint, first bigint, more int, around binary"
 REPEAT = "row int, doc bigint, first bigint, last bigint"
-KINDS = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+KINDS = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
 
 
 def suffixes(rows: DataFrame) -> DataFrame:
-    """Suffixes with shared leading bytes: ``around`` holds the strings ``first`` to ``last``.
+    """Suffixes with shared leading bytes: ``around`` holds the strings at ``first``
+    and the ``more`` places behind it.
 
     Strings that were met in a smaller document of the same task are repeats already. A run of
     them takes one row without ``around``.
@@ -183,8 +184,13 @@ def suffixes(rows: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: dict[bytes, int] = {}
+        out: list[tuple] = []
+
+        def cut_off() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(zip(*out), KINDS)], [x.split()[0] for x in SUFFIX.split(", ")])
+
         for batch in batches:
-            out: list[tuple] = []
             for row, doc, text, leads in zip(
                     batch["row"].to_pylist(), batch["doc"].to_pylist(), unpacked(batch["packed"]), batch["leads"]):
                 place, first, last, lead = anchors(text)
@@ -196,19 +202,22 @@ def suffixes(rows: DataFrame) -> DataFrame:
                     if met.setdefault(key, doc) < doc:
                         if a != end + 1 or start < 0:
                             if start >= 0:
-                                out.append((hash((doc, start)), row, doc, start, end, None))
+                                out.append((hash((doc, start)), row, doc, start, end - start, None))
                             start = a
                         end = b
                     else:
                         met[key] = doc
-                        out.append((int.from_bytes(text[at:at + 8], signed=True), row, doc, a, b, around))
+                        # In this byte order the number repeats bytes of ``around``, which shuffle files compress.
+                        out.append((int.from_bytes(text[at:at + 8], "little", signed=True), row, doc, a, b - a, around))
                 if start >= 0:
-                    out.append((hash((doc, start)), row, doc, start, end, None))
+                    out.append((hash((doc, start)), row, doc, start, end - start, None))
                 if len(met) > ANCHORS // 4:
                     met.clear()
-            columns = list(zip(*out)) or [()] * len(KINDS)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, KINDS)], [x.split()[0] for x in SUFFIX.split(", ")])
+                if len(out) >= SUFFIXES:
+                    yield cut_off()
+                    out = []
+        if out:
+            yield cut_off()
 
     return rows.mapInArrow(cut, SUFFIX)
 
@@ -239,12 +248,12 @@ def same_strings(buffer: bytes, starts: np.ndarray, length: int = LENGTH) -> np.
 
 def repeated_runs(rows: list[tuple]) -> pa.RecordBatch:
     """Runs of strings that a smaller document has; ``rows`` are whole groups of equal leads."""
-    settled = [r[1:5] for r in rows if r[5] is None]
+    settled = [(row, doc, first, first + more) for _, row, doc, first, more, around in rows if around is None]
     rows = [r for r in rows if r[5] is not None]
     found = [np.array(c, np.int64) for c in zip(*settled)] or [np.zeros(0, np.int64)] * 4
     if rows:
-        row, doc, first, last = (np.array(c, np.int64) for c in list(zip(*rows))[1:5])
-        counts = last - first + 1
+        row, doc, first, more = (np.array(c, np.int64) for c in list(zip(*rows))[1:5])
+        counts = more + 1
         ends = np.cumsum(counts)
         owner = np.repeat(np.arange(len(rows)), counts)
         step = np.arange(len(owner)) - (ends - counts)[owner]
@@ -256,8 +265,8 @@ def repeated_runs(rows: list[tuple]) -> pa.RecordBatch:
         edge = np.diff(owner) != 0
         a = np.flatnonzero(repeat & np.append(True, edge | ~repeat[:-1]))
         b = np.flatnonzero(repeat & np.append(edge | ~repeat[1:], True))
-        more = row[owner[a]], doc[owner[a]], first[owner[a]] + step[a], first[owner[a]] + step[b]
-        found = [np.concatenate(c) for c in zip(found, more)]
+        runs = row[owner[a]], doc[owner[a]], first[owner[a]] + step[a], first[owner[a]] + step[b]
+        found = [np.concatenate(c) for c in zip(found, runs)]
     names = [x.split()[0] for x in REPEAT.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array(found[0].astype(np.int32)), *map(pa.array, found[1:])], names)
 

@@ -2,7 +2,7 @@
 
 A text falls into words with their leading space, and the tokenizer never merges across them.
 Frequent words come from a transducer with their ids; all others are merged exactly by the
-tokenizer, once for as long as they are remembered. Decoding joins the bytes of the ids.
+tokenizer's rules, once for as long as they are remembered. Decoding joins the bytes of the ids.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from chartwise.llm.stages import texts
@@ -29,12 +30,14 @@ from chartwise.sources.tables import read_table
 LEXICON_WORDS = 30_000
 LEXICON_BYTES = 24
 # Words a worker remembers before it starts afresh, and characters it handles at once.
-MEMO_WORDS = 500_000
-BLOCK_CHARS = 1_000_000
+MEMO_WORDS = 250_000
+BLOCK_CHARS = 500_000
 
 SPACE = "\t-\r \x85\xa0  -     　"
 WORDS = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 SPACE_RUN = re.compile(r"\s\s|\0")
+# How byte-level tokenizers of this family split a word before merging.
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -48,18 +51,33 @@ def split_words(text: str) -> list[str]:
     return text.replace(" ", "\0 ").split("\0")
 
 
+def byte_pieces(tokenizer: Tokenizer) -> tuple[list[bytes], dict[int, str]]:
+    """The bytes of every id, and the added tokens, which match as a whole."""
+    # Byte-level vocabularies write every byte as one printable character.
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    value = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+    added = {i: t.content for i, t in tokenizer.get_added_tokens_decoder().items()}
+    pieces = [b""] * tokenizer.get_vocab_size()
+    for piece, i in tokenizer.get_vocab().items():
+        pieces[i] = added[i].encode() if i in added else bytes(value[c] for c in piece)
+    return pieces, added
+
+
 class Encoder:
-    """Encodes texts to ids, as little-endian 32-bit integers."""
+    """Encodes texts to ids, as little-endian 32-bit integers.
+
+    The tokenizer file's ids must follow the order of its merges; words are then merged by id.
+    """
 
     def __init__(self, path: str, lexicon: bytes | None = None):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for every core
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = re.compile(f"({'|'.join(map(re.escape, special))})") if special else None
+        self.pieces, added = byte_pieces(Tokenizer.from_file(path))
+        self.added = {content: array("I", [i]).tobytes() for i, content in added.items()}
+        self.special = re.compile(f"({'|'.join(map(re.escape, self.added))})") if added else None
+        ranks = {piece: i for i, piece in enumerate(self.pieces) if i not in added}
+        self.merge = Encoding("words", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.lexicon = Transducer(lexicon) if lexicon else None
-        self.memo: dict[str, bytes] = {"": b""}
+        self.memo: dict[str, bytes] = {"": b"", **self.added}
 
     def split(self, text: str) -> list[str]:
         if self.special and self.special.search(text):
@@ -69,13 +87,9 @@ class Encoder:
 
     def learn(self, words: list[str]) -> None:
         """Look new words up, or merge them."""
-        if len(self.memo) + len(words) > MEMO_WORDS:
-            self.memo = {"": b""}
         found = self.lexicon.find([w.encode() for w in words]) if self.lexicon else [None] * len(words)
-        self.memo.update(zip(words, found))
-        unseen = [w for w, ids in zip(words, found) if ids is None]
-        for word, merged in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
-            self.memo[word] = array("I", merged.ids).tobytes()
+        for word, ids in zip(words, found):
+            self.memo[word] = array("I", self.merge(word)).tobytes() if ids is None else ids
 
     def encode(self, column: pa.Array) -> Iterator[bytes]:
         """The ids of every text of a column, a block of texts at a time."""
@@ -89,29 +103,18 @@ class Encoder:
                 words = set(chain.from_iterable(block))
                 new = words.difference(self.memo)
                 if len(self.memo) + len(new) > MEMO_WORDS:
-                    new = words
+                    self.memo = {"": b"", **self.added}
+                    new = words.difference(self.memo)
                 if new:
-                    self.learn(sorted(new))
+                    self.learn(list(new))
                 for part in block:
                     yield b"".join(map(self.memo.__getitem__, part))
                 block, size = [], 0
 
 
-class Decoder:
-    """Joins the bytes of ids back into text."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        # Byte-level vocabularies write every byte as one printable character.
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        others = [b for b in range(256) if b not in plain]
-        value = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-        added = {i: t.content for i, t in tokenizer.get_added_tokens_decoder().items()}
-        self.pieces = [b""] * tokenizer.get_vocab_size()
-        for piece, i in tokenizer.get_vocab().items():
-            self.pieces[i] = added[i].encode() if i in added else bytes(value[c] for c in piece)
-
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")
+def decode(ids: list[int], pieces: list[bytes]) -> str:
+    """The text of ``ids``, given the bytes of every id."""
+    return b"".join(map(pieces.__getitem__, ids)).decode("utf-8", "replace")
 
 
 def frequent_words(docs: DataFrame, words: int = LEXICON_WORDS) -> list[str]:
@@ -139,9 +142,8 @@ def frequent_words(docs: DataFrame, words: int = LEXICON_WORDS) -> list[str]:
 
 
 def compile_lexicon(words: list[str], path: str) -> bytes:
-    encoder = Encoder(path)
-    merged = encoder.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-    return compile_words({w.encode(): m.ids for w, m in zip(words, merged)})
+    merge = Encoder(path).merge
+    return compile_words({word.encode(): merge(word) for word in words})
 
 
 TOKENS = "struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>"
@@ -160,8 +162,7 @@ def token_digests(docs: DataFrame, path: str) -> DataFrame:
     @F.arrow_udf(TOKENS)
     def digests(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(path, lexicon.value)
-        decoder = Decoder(encoder.tokenizer)
-        decimal = [str(i) for i in range(len(decoder.pieces))]
+        decimal = [str(i) for i in range(len(encoder.pieces))]
         for column in columns:
             rows = []
             for block in encoder.encode(column):
@@ -169,7 +170,7 @@ def token_digests(docs: DataFrame, path: str) -> DataFrame:
                 listed = ",".join(map(decimal.__getitem__, ids))
                 rows.append((
                     len(ids), hashlib.sha256(listed.encode()).hexdigest(),
-                    hashlib.sha256(decoder.decode(ids).encode()).hexdigest(),
+                    hashlib.sha256(decode(ids, encoder.pieces).encode()).hexdigest(),
                 ))
             n, ids_sha, text_sha = zip(*rows) if rows else ((), (), ())
             yield pa.StructArray.from_arrays(
