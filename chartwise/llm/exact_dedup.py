@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartwise.llm.stages import staged
+from chartwise.session import staged
 from chartwise.sources.tables import read_table
 
 SPACES = " \t\n\x0b\x0c\r"

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartwise.llm.stages import texts
+from chartwise.llm.texts import texts
 from chartwise.sources.tables import read_table
 
 MIN_COVERAGE = 0.8

@@ -22,8 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartwise.llm.stages import staged
 from chartwise.llm.tokens import Encoder, tokenizer_path
+from chartwise.session import staged
 from chartwise.sources.tables import read_table
 
 WINDOW = 2048

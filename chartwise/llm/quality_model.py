@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartwise.llm.stages import staged, texts
+from chartwise.llm.texts import texts
+from chartwise.session import staged
 from chartwise.sources.tables import read_table
 
 SPACES = " \t\n\x0b\x0c\r"

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartwise.llm.stages import texts
+from chartwise.llm.texts import texts
 from chartwise.sources.tables import read_table
 
 LENGTH = 50

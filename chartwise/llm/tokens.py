@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from chartwise.llm.stages import texts
+from chartwise.llm.texts import texts
 from chartwise.llm.transducer import Transducer, compile_words
 from chartwise.sources.tables import read_table
 

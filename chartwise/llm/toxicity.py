@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwise.llm.quality_model import in_fold, isotonic
-from chartwise.llm.stages import texts
+from chartwise.llm.texts import texts
 from chartwise.sources.tables import read_table
 
 # Labelled texts to learn from, at most.
