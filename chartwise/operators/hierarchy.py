@@ -4,7 +4,7 @@
 ``resolve_roots`` follows parent links to any depth with pointer jumping:
 each round replaces a node's pointer by its pointer's pointer, so a chain of
 depth d resolves in about log2(d) rounds, each a single shuffle join.  The
-state is checkpointed to the shared folder every round, so lineage stays
+state is written to the shared folder every round, so lineage stays
 short and a lost executor costs one round, not the whole chain.
 """
 
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartwise.session import staged
+
 
 def flatten_three_levels(
     top: DataFrame, middle: DataFrame, bottom: DataFrame,
@@ -34,7 +36,7 @@ def flatten_three_levels(
     return tm.join(bottom, F.col(f"b_{parent_col}") == F.col(f"m_{id_col}"), "inner")
 
 
-def resolve_roots(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_roots(edges: DataFrame) -> DataFrame:
     """Root and depth of every node of a forest given as (``node``, ``parent``).
 
     ``edges`` has one row per node; ``parent`` is NULL for a root.  Returns
@@ -44,16 +46,14 @@ def resolve_roots(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     Stopping rule: depths along a chain are contiguous, so once a round
     resolves no new node, every node still unresolved is on or behind a cycle.
     """
-    state = edges.select(
+    state = staged(edges.select(
         "node",
         F.col("parent").alias("ptr"),
         F.when(F.col("parent").isNull(), F.col("node")).alias("root"),
         F.when(F.col("parent").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("dist"),
-    ).checkpoint()
+    ), "tree")
     unresolved = state.filter(F.col("root").isNull()).count()
-    for _ in range(max_rounds):
-        if unresolved == 0:
-            break
+    while unresolved:
         target = state.select(
             F.col("node").alias("t_node"),
             F.col("ptr").alias("t_ptr"),
@@ -68,7 +68,7 @@ def resolve_roots(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.col("t_root").alias("root"),
             (F.col("dist") + F.coalesce(F.col("t_dist"), F.lit(0))).alias("dist"),
         )
-        state = done.unionByName(stepped).checkpoint()
+        state = staged(done.unionByName(stepped), "tree")
         still = state.filter(F.col("root").isNull()).count()
         if still == unresolved:
             break

@@ -1,27 +1,10 @@
-"""Join building blocks: size-checked broadcast, identifier attachment, linking."""
+"""Join building blocks: identifier attachment, real subjects, linking."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on the rows of a side we are willing to copy to every executor.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the side holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the
-    frame is returned unhinted and the planner falls back to a shuffle join
-    (or adaptive execution turns it into a broadcast once its real size is
-    known).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def semi_join(df: DataFrame, keys: DataFrame, on) -> DataFrame:
     """Rows of ``df`` with a match in ``keys`` (no duplication, no extra columns)."""
     return df.join(keys, on=on, how="left_semi")
@@ -49,19 +32,10 @@ def attach_alias(
     return df.join(picked, on=key, how="inner")
 
 
-def exclude_test_subjects(
-    df: DataFrame,
-    people: DataFrame,
-    key: str = "person_id",
-    name: str = "name_last_key",
-    prefix: str = "SYSTEMTEST",
-) -> DataFrame:
-    """Keep rows whose person exists with a surname key not starting with ``prefix``.
-
-    A missing person or a NULL surname also drops the row; no column is added.
-    """
-    real = people.filter(F.col(name).isNotNull() & ~F.col(name).startswith(prefix)).select(key)
-    return semi_join(df, real, key)
+def real_subjects(people: DataFrame, key: str = "person_id", name: str = "name_last_key",
+                  prefix: str = "SYSTEMTEST") -> DataFrame:
+    """Keys of people whose surname key exists and does not start with ``prefix``."""
+    return people.filter(F.col(name).isNotNull() & ~F.col(name).startswith(prefix)).select(key)
 
 
 def link_identities(

@@ -10,26 +10,19 @@ from pyspark.sql import functions as F
 # Keys of one row of the wide exam output.
 PIVOT_KEYS = ["mrn", "csn", "result_datetime"]
 
-# Most names a dynamic pivot may take; also Spark's own default limit.
-MAX_PIVOT_NAMES = 10_000
-
 
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def discover_names(df: DataFrame, name_col: str, key_cols: Sequence[str],
-                   max_names: int = MAX_PIVOT_NAMES) -> list[str]:
+def discover_names(df: DataFrame, name_col: str, key_cols: Sequence[str]) -> list[str]:
     """Distinct non-NULL names of ``name_col``, sorted by code point, checked for clashes.
 
-    Raises when there are more than ``max_names``, when two names differ only
-    in case (Spark resolves columns ignoring case), or when a name equals a
+    Raises when two names differ only in case (Spark resolves columns ignoring case), or when a name equals a
     key column ignoring case.
     """
     distinct = df.filter(F.col(name_col).isNotNull()).select(name_col).distinct()
-    found = [r[0] for r in distinct.limit(max_names + 1).collect()]
-    if len(found) > max_names:
-        raise ValueError(f"more than {max_names} distinct pivot names")
+    found = [r[0] for r in distinct.collect()]
     seen: dict[str, str] = {}
     for name in found:
         low = name.lower()
@@ -57,16 +50,19 @@ def pivot_wide(df: DataFrame, keys: Sequence[str], name_col: str, value_col: str
     )
 
 
-def unpivot_cells(wide: DataFrame, keys: Sequence[str], names: Sequence[str],
-                  name_col: str, value_col: str) -> DataFrame:
-    """The wide frame back in long form: one row per key tuple and name."""
-    if not names:
-        return wide.select(*keys, F.lit(None).cast("string").alias(name_col),
-                           F.lit(None).cast("string").alias(value_col)).filter(F.lit(False))
-    cells = F.explode(F.array(*[
-        F.struct(F.lit(n).alias(name_col), F.col(_q(n)).alias(value_col)) for n in names
-    ])).alias("_cell")
-    return wide.select(*keys, cells).select(*keys, f"_cell.{name_col}", f"_cell.{value_col}")
+def cell_grid(df: DataFrame, keys: Sequence[str], name_col: str, value_col: str, fill: str = "") -> DataFrame:
+    """Every key tuple against every name, with the greatest value or ``fill``.
+
+    A key tuple's values travel as one map, so the number of names is not bound by what a table
+    can hold in columns.  NULL names are left out.
+    """
+    named = df.filter(F.col(name_col).isNotNull())
+    names = [r[0] for r in named.select(name_col).distinct().orderBy(name_col).collect()]
+    cells = named.groupBy(*keys, name_col).agg(F.max(F.col(value_col).cast("string")).alias("_value"))
+    rows = cells.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(name_col, "_value"))).alias("_cells"))
+    every = F.explode(F.lit(names).cast("array<string>")).alias(name_col)
+    return rows.select(*keys, "_cells", every).select(
+        *keys, name_col, F.coalesce(F.try_element_at("_cells", F.col(name_col)), F.lit(fill)).alias("cell"))
 
 
 def first_seen_order(df: DataFrame, name_col: str, time_col: str) -> DataFrame:
@@ -80,10 +76,3 @@ def first_seen_order(df: DataFrame, name_col: str, time_col: str) -> DataFrame:
     )
     w = Window.orderBy(F.col("first_seen").asc_nulls_last(), F.col(name_col).asc())
     return firsts.select(name_col, "first_seen", F.row_number().over(w).cast("int").alias("position"))
-
-
-def distinct_values(df: DataFrame, cols: Sequence[str], order_by: str | None = None) -> DataFrame:
-    """Distinct key tuples; with ``order_by``, each with its first-seen value of that column."""
-    if order_by is None:
-        return df.select(*cols).distinct()
-    return df.groupBy(*cols).agg(F.min(order_by).alias("first_seen"))

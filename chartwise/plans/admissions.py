@@ -1,8 +1,7 @@
-"""Pre-admission list: confirmed admissions in the coming days with live coverage.
+"""Pre-admission lists: confirmed admissions in the coming days, with and without live coverage.
 
-One row per (visit, live coverage line): a visit with two live first- or
-second-line coverages appears twice, and one without coverage is absent
-(the coverage join is inner).  Coverage start is not checked.
+A coverage counts if it is the account's first or second and its plan is known. It is live if the
+plan has not ended by the admission; its start is not checked.
 """
 
 from __future__ import annotations
@@ -19,43 +18,48 @@ CONFIRMED = 1
 COVERAGE_LINES = (1, 2)
 
 
-def upcoming_admissions_frames(visits: DataFrame, patients: DataFrame, coverage_lines: DataFrame,
-                               plans: DataFrame, as_of, days: int = 14,
-                               classes=ADMISSION_CLASSES) -> DataFrame:
-    v = visits.filter(
+def confirmed_visits(visits: DataFrame, as_of, days: int, classes=ADMISSION_CLASSES) -> DataFrame:
+    """Confirmed visits of the given classes, with ``ends``: when each counted coverage ends."""
+    picked = visits.filter(
         F.col("adt_pat_class_c").isin(*classes)
         & temporal.within_next(F.col("exp_admission_time"), as_of, days)
         & (F.col("admit_conf_stat_c") == CONFIRMED)
     )
-    lines = coverage_lines.filter(F.col("line").isin(*COVERAGE_LINES)).select(
-        "hsp_account_id", "coverage_id"
-    )
-    joined = (
-        v.join(patients.select("pat_id", "pat_mrn_id"), "pat_id", "inner")
-        .join(lines, "hsp_account_id", "inner")
-        .join(plans.select("coverage_id", "term_date"), "coverage_id", "inner")
-        .filter(F.col("term_date").isNull() | (F.col("term_date") >= F.col("exp_admission_time")))
-    )
-    return joined.select(F.col("pat_mrn_id").alias("PAT_MRN_ID"), *visits.columns)
+    counted = F.filter("coverages", lambda c: c["line"].isin(*COVERAGE_LINES) & c["plan"].isNotNull())
+    ends = F.when(F.col("hsp_account_id").isNotNull(), F.transform(counted, lambda c: c["plan"]["term_date"]))
+    return picked.withColumn("ends", F.coalesce(ends, F.array().cast("array<timestamp_ntz>")))
+
+
+def live_ends():
+    return F.filter("ends", lambda end: end.isNull() | (end >= F.col("exp_admission_time")))
 
 
 def upcoming_admissions(spark: SparkSession, root: str, as_of=None, days: int = 14,
                         classes=ADMISSION_CLASSES) -> DataFrame:
-    """Confirmed admissions of the given classes within ``days`` days, once per live coverage."""
+    """Confirmed admissions within ``days`` days, once per live coverage.
+
+    Visits of unknown patients and without a live coverage are left out.
+    """
     as_of = temporal.resolve_as_of(spark, as_of)
-    t = Tables(spark, root)
-    return upcoming_admissions_frames(t.pat_enc_hsp, t.patient, t.hsp_acct_cvg_list,
-                                      t.v_coverage_payor_plan, as_of, days, classes)
-
-
-UPCOMING_ADMISSIONS_SQL = """
-SELECT p.pat_mrn_id AS PAT_MRN_ID, h.*
-FROM pat_enc_hsp h
-JOIN patient p ON p.pat_id = h.pat_id
-JOIN hsp_acct_cvg_list c ON c.hsp_account_id = h.hsp_account_id
-JOIN v_coverage_payor_plan v ON v.coverage_id = c.coverage_id
-WHERE h.adt_pat_class_c IN ('2', '4', '11')
-  AND h.exp_admission_time BETWEEN {midnight} AND {ahead}
-  AND h.admit_conf_stat_c = 1
-  AND c.line IN (1, 2)
-  AND (v.term_date IS NULL OR v.term_date >= h.exp_admission_time)"""
+    visits = Tables(spark, root).pat_enc_hsp
+    columns = [c for c in visits.columns if c not in ("patient", "coverages")]
+    found = confirmed_visits(visits, as_of, days, classes).filter(F.col("patient").isNotNull())
+    return found.select(F.col("patient.pat_mrn_id").alias("pat_mrn_id"), *columns,
+                        F.explode(live_ends()).alias("term_date"))
+
+
+def admissions_without_coverage(spark: SparkSession, root: str, as_of=None, days: int = 14) -> DataFrame:
+    """Confirmed admissions within ``days`` days that no coverage pays for, with the reason.
+
+    ``reason`` is ``no_account``, ``no_coverage`` or ``ended``; ``last_term_date`` says when the
+    last coverage of an ``ended`` visit ran out.
+    """
+    as_of = temporal.resolve_as_of(spark, as_of)
+    bare = confirmed_visits(Tables(spark, root).pat_enc_hsp, as_of, days).filter(F.size(live_ends()) == 0)
+    return bare.select(
+        "pat_enc_csn_id", "pat_id", F.col("patient.pat_mrn_id").alias("pat_mrn_id"), "hsp_account_id",
+        "exp_admission_time",
+        F.when(F.col("hsp_account_id").isNull(), "no_account").when(F.size("ends") == 0, "no_coverage")
+        .otherwise("ended").alias("reason"),
+        F.array_max("ends").alias("last_term_date"),
+    )

@@ -9,14 +9,12 @@ The chain, for one run time ``as_of`` and look-back ``days``:
 5. recoding                   - ordered rule set of the conversion;
 6. merge                      - one text per (mrn, csn, time, element).
 
-Scale notes.  The crosswalk is a hand-kept file: it is broadcast after a row
-count check, and its event codes, form and section names are pushed into
-the three event scans as broadcast semi-joins, so only mapped results reach
-the tree joins.  Forms carry the only time bound (the look-back), which
+Scale notes.  The crosswalk is a hand-kept file: its event codes, form and
+section names filter the three event scans through semi-joins, so only mapped
+results reach the tree joins.  Forms carry the only time bound (the look-back), which
 reaches the Parquet scan as a range filter.  Patient joins run on
-``person_id``, which is skewed (one patient may hold a tenth of all rows);
-the dimension sides are small and adaptive execution splits skewed
-partitions when they are not broadcast.  The final merge is a hash
+``person_id``, which is skewed (one patient may hold a tenth of all rows):
+there is one such join, which adaptive execution can split.  The final merge is a hash
 aggregate with partial aggregation before the shuffle.
 """
 
@@ -32,8 +30,7 @@ from chartwise.functions.temporal import ts_lit
 from chartwise.operators.hierarchy import flatten_three_levels
 from chartwise.operators.joins import (
     attach_alias,
-    broadcast_if_bounded,
-    exclude_test_subjects,
+    real_subjects,
     semi_join,
 )
 from chartwise.operators.merge import ordered_text
@@ -110,11 +107,9 @@ def flatten_event_tree_frames(
         F.col("verified_dt_tm").alias("result_datetime"),
     )
     if mapping is not None:
-        codes = F.broadcast(mapping.select(F.col("event_code").alias("event_cd")).distinct())
-        form_names = F.broadcast(mapping.select(F.col("cerner_form").alias("form_name")).distinct())
-        section_names = F.broadcast(
-            mapping.select(F.col("cerner_section").alias("section_name")).distinct()
-        )
+        codes = mapping.select(F.col("event_code").alias("event_cd"))
+        form_names = mapping.select(F.col("cerner_form").alias("form_name"))
+        section_names = mapping.select(F.col("cerner_section").alias("section_name"))
         results = semi_join(results, codes, "event_cd")
         forms = semi_join(forms, form_names, "form_name")
         sections = semi_join(sections, section_names, "section_name")
@@ -132,9 +127,8 @@ def flatten_event_tree(spark: SparkSession, root: str, as_of=None, days: int = c
 # ---------------------------------------------------------------- crosswalk
 
 def usable_crosswalk(lines: DataFrame, file_name: str) -> DataFrame:
-    """Good rows of one crosswalk file with event code and target element set, size-checked for broadcast."""
-    good = cw.usable_mappings(cw.load_crosswalk(lines, file_name)).select(*MAPPING_COLUMNS)
-    return broadcast_if_bounded(good)
+    """Good rows of one crosswalk file with event code and target element set."""
+    return cw.usable_mappings(cw.load_crosswalk(lines, file_name)).select(*MAPPING_COLUMNS)
 
 
 def map_results(flat: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -208,9 +202,14 @@ def live_csns(encntr_alias: DataFrame, as_of) -> DataFrame:
 
 def extract_patients(mapped: DataFrame, person: DataFrame, person_alias: DataFrame,
                      encntr_alias: DataFrame, as_of) -> DataFrame:
-    """Drop test patients, then pair with every live record number and visit number."""
-    kept = exclude_test_subjects(mapped, person, prefix=config.TEST_PATIENT_PREFIX)
-    with_mrn = attach_alias(kept, live_mrns(person_alias, as_of), "person_id", "mrn", F.lit(True))
+    """Drop test patients, then pair with every live record number and visit number.
+
+    Patients and record numbers meet first, so results join them once and a patient with very
+    many results can be split.
+    """
+    real = real_subjects(person, prefix=config.TEST_PATIENT_PREFIX)
+    mrns = semi_join(live_mrns(person_alias, as_of), real, "person_id")
+    with_mrn = attach_alias(mapped, mrns, "person_id", "mrn", F.lit(True))
     return attach_alias(with_mrn, live_csns(encntr_alias, as_of), "encntr_id", "csn", F.lit(True))
 
 
@@ -237,10 +236,18 @@ def convert_frames(
     return merge_converted(extracted.withColumn("epic_data_val", value)).select(*OUTPUT_COLUMNS)
 
 
-def _convert_tables(spark, root, file_name, rules, as_of, days, recode_values=True) -> DataFrame:
+def crosswalk_lines(spark: SparkSession, root: str, file_name: str, path: str | None = None) -> DataFrame:
+    """Raw lines of a crosswalk: from the CSV file at ``path``, else from the ``code_map_csv`` table."""
+    if path is None:
+        return Tables(spark, root).code_map_csv
+    return cw.lines_from_files(spark, path).withColumn("file_name", F.lit(file_name))
+
+
+def _convert_tables(spark, root, file_name, rules, as_of, days, recode_values=True, crosswalk=None) -> DataFrame:
     t = Tables(spark, root)
     return convert_frames(
-        t.clinical_event, t.person, t.person_alias, t.encntr_alias, t.code_map_csv,
+        t.clinical_event, t.person, t.person_alias, t.encntr_alias,
+        crosswalk_lines(spark, root, file_name, crosswalk),
         file_name, rules, as_of, days, recode_values,
     )
 
@@ -253,44 +260,46 @@ def write_conversion(spark: SparkSession, converted: DataFrame, rejects: DataFra
                      out_dir: str, as_of) -> DataFrame:
     """Write a conversion's rows and its quarantined crosswalk lines for one run time.
 
-    Both tables are partitioned by run; writing the same run again replaces
-    only that run's partition.  Returns the written rows, read back.
+    Each run has a folder of its own in both tables; writing the same run
+    again replaces it, also with an empty result.  Returns the written rows,
+    read back.
     """
     tag = _run_tag(as_of)
-    (converted.withColumn("run", F.lit(tag)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(f"{out_dir}/converted"))
-    (rejects.withColumn("run", F.lit(tag)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(f"{out_dir}/rejects"))
-    return spark.read.parquet(f"{out_dir}/converted/run={tag}")
+    converted.write.mode("overwrite").parquet(f"{out_dir}/converted/run={tag}")
+    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects/run={tag}")
+    return spark.read.schema(converted.schema).parquet(f"{out_dir}/converted/run={tag}")
 
 
-def _convert_and_write(spark, root, label, file_name, rules, as_of, days, out_dir) -> DataFrame:
+def _convert_and_write(spark, root, label, file_name, rules, as_of, days, out_dir, crosswalk) -> DataFrame:
     as_of = temporal.resolve_as_of(spark, as_of)
     out_dir = out_dir or new_run_dir(spark, label)
-    converted = _convert_tables(spark, root, file_name, rules, as_of, days)
-    rejects = cw.crosswalk_rejects(Tables(spark, root).code_map_csv, file_name)
+    converted = _convert_tables(spark, root, file_name, rules, as_of, days, crosswalk=crosswalk)
+    rejects = cw.crosswalk_rejects(crosswalk_lines(spark, root, file_name, crosswalk), file_name)
     return write_conversion(spark, converted, rejects, out_dir, as_of)
 
 
 def convert_exam(spark: SparkSession, root: str, as_of=None, days: int = config.EXAM_DAYS,
-                 out_dir: str | None = None) -> DataFrame:
+                 out_dir: str | None = None,
+                crosswalk: str | None = None) -> DataFrame:
     """Recent eye-exam results as target elements, exam rules, merged per key; written as a table."""
     return _convert_and_write(spark, root, "convert-exam", config.EXAM_MAP, rc.exam_rules(),
-                              as_of, days, out_dir)
+                              as_of, days, out_dir, crosswalk)
 
 
 def convert_prescriptions(spark: SparkSession, root: str, as_of=None,
-                          days: int = config.PRESCRIPTION_DAYS, out_dir: str | None = None) -> DataFrame:
+                          days: int = config.PRESCRIPTION_DAYS, out_dir: str | None = None,
+                crosswalk: str | None = None) -> DataFrame:
     """Recent optical prescription results with the prescription rules; written as a table."""
     return _convert_and_write(spark, root, "convert-prescriptions", config.OPTICAL_RX_MAP,
-                              rc.prescription_rules(), as_of, days, out_dir)
+                              rc.prescription_rules(), as_of, days, out_dir, crosswalk)
 
 
 def convert_forms(spark: SparkSession, root: str, as_of=None, days: int = config.FORMS_DAYS,
-                  out_dir: str | None = None) -> DataFrame:
+                  out_dir: str | None = None,
+                crosswalk: str | None = None) -> DataFrame:
     """A year of mapped form results through the forms crosswalk, prescription rules; written."""
     return _convert_and_write(spark, root, "convert-forms", config.FORMS_MAP,
-                              rc.prescription_rules(), as_of, days, out_dir)
+                              rc.prescription_rules(), as_of, days, out_dir, crosswalk)
 
 
 def exam_conversion(spark: SparkSession, root: str, as_of=None, days: int = config.EXAM_DAYS) -> DataFrame:
@@ -380,21 +389,16 @@ def conversion_audit(spark: SparkSession, root: str, as_of=None, file: str = con
     t = Tables(spark, root)
     mapping = usable_crosswalk(t.code_map_csv, file)
     flat = flatten_event_tree_frames(t.clinical_event, as_of, days)
-    mult = F.broadcast(
-        mapping.groupBy(F.col("cerner_form").alias("form_name"),
-                        F.col("cerner_section").alias("section_name"),
-                        F.col("event_code").alias("event_cd"))
-        .agg(F.count(F.lit(1)).alias("n_map"))
-    )
-    real = t.person.filter(
-        F.col("name_last_key").isNotNull() & ~F.col("name_last_key").startswith(config.TEST_PATIENT_PREFIX)
-    ).select("person_id", F.lit(True).alias("real_patient"))
+    mult = mapping.groupBy(
+        F.col("cerner_form").alias("form_name"), F.col("cerner_section").alias("section_name"),
+        F.col("event_code").alias("event_cd"),
+    ).agg(F.count(F.lit(1)).alias("n_map"))
+    real = real_subjects(t.person, prefix=config.TEST_PATIENT_PREFIX).withColumn("real_patient", F.lit(True))
     mrns = live_mrns(t.person_alias, as_of).groupBy("person_id").agg(F.count(F.lit(1)).alias("n_mrn"))
     csns = live_csns(t.encntr_alias, as_of).groupBy("encntr_id").agg(F.count(F.lit(1)).alias("n_csn"))
     rows = (
         flat.join(mult, ["form_name", "section_name", "event_cd"], "left")
-        .join(real, "person_id", "left")
-        .join(mrns, "person_id", "left")
+        .join(real.join(mrns, "person_id", "left"), "person_id", "left")
         .join(csns, "encntr_id", "left")
     )
     w = F.coalesce(F.col("n_map"), F.lit(0))

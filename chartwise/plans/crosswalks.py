@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartwise import config
 from chartwise.functions import temporal
-from chartwise.operators.joins import anti_join, broadcast_if_bounded
+from chartwise.operators.joins import anti_join
 from chartwise.plans.conversion import FLATTEN_CTE_SQL, flatten_event_tree_frames, usable_crosswalk
 from chartwise.sources import crosswalk as cw
 from chartwise.sources.crosswalk import CROSSWALK_PARSE_SQL
@@ -88,7 +88,7 @@ def unmapped_results(spark: SparkSession, root: str, as_of=None, file: str = con
         F.col("cerner_section").alias("section_name"),
     ).distinct()
     flat = flatten_event_tree_frames(t.clinical_event, as_of, days)
-    rest = anti_join(flat, F.broadcast(mapping), ["event_cd", "form_name", "section_name"])
+    rest = anti_join(flat, mapping, ["event_cd", "form_name", "section_name"])
     return rest.groupBy("form_name", "section_name", "event_cd", "result_title").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("person_id").alias("n_patients")
     )
@@ -108,7 +108,7 @@ def event_code_usage(spark: SparkSession, root: str, files=config.CROSSWALK_FILE
     usage = t.clinical_event.filter(F.col("event_cd").isNotNull()).groupBy("event_cd").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("event_id").alias("n_events")
     )
-    return usage.join(broadcast_if_bounded(codes), "event_cd", "left").select(
+    return usage.join(codes, "event_cd", "left").select(
         "event_cd", "display", "n_rows", "n_events"
     )
 

@@ -1,9 +1,7 @@
 """Bed inventory: one row per active bed on a floor with its open capacity attributes.
 
-Beds are left-joined to their attribute links and the attribute names, then
-filtered: a bed that never had an attribute is listed with '', while a bed
-whose attributes have all ended drops out (the open-end test applies after
-the join).  Beds are grouped by their display names, not by id.
+A bed that never had an attribute is listed with '', while a bed whose attributes have all ended
+drops out. Beds are grouped by their display names, not by id.
 """
 
 from __future__ import annotations
@@ -11,49 +9,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartwise.operators.joins import broadcast_if_bounded
 from chartwise.operators.merge import sorted_text
 from chartwise.sources.tables import Tables
 
 BED_KEYS = ["organization", "building", "floor_level", "nurse_unit", "room", "bed"]
 
 
-def bed_attributes_frames(location: DataFrame, location_attribute: DataFrame,
-                          reference_attribute: DataFrame, floor: str = "1st Floor") -> DataFrame:
+def bed_attributes_frames(location: DataFrame, floor: str = "1st Floor") -> DataFrame:
     beds = location.filter(
-        (F.col("delete_ind") == F.lit(False)) & (F.col("active_ind") == 1) & (F.col("location_type") == "Bed")
+        (F.col("delete_ind") == F.lit(False)) & (F.col("active_ind") == 1)
+        & (F.col("location_type") == "Bed") & (F.col("floor_display") == floor)
     ).select(
-        "location_id",
         F.col("institution_display").alias("organization"), F.col("building_display").alias("building"),
         F.col("floor_display").alias("floor_level"), F.col("unit_display").alias("nurse_unit"),
         F.col("room_display").alias("room"), F.col("bed_display").alias("bed"),
-    ).filter(F.col("floor_level") == floor)
-    links = location_attribute.select("location_id", "reference_attribute_id", "end_dttm")
-    names = broadcast_if_bounded(
-        reference_attribute.select("reference_attribute_id", F.col("display").alias("location_attribute"))
+        F.explode_outer("attributes").alias("attribute"),
     )
-    joined = beds.join(links, "location_id", "left").join(names, "reference_attribute_id", "left")
-    open_rows = joined.filter(F.col("end_dttm").isNull())
+    open_rows = beds.filter(F.col("attribute.end_dttm").isNull()).withColumn("display", F.col("attribute.display"))
     return open_rows.groupBy(*BED_KEYS).agg(
-        sorted_text("location_attribute", ", ").alias("location_attributes")
+        sorted_text("display", ", ").alias("location_attributes")
     ).orderBy(*[F.col(k).asc_nulls_last() for k in BED_KEYS])
 
 
 def bed_attributes(spark: SparkSession, root: str, floor: str = "1st Floor") -> DataFrame:
     """Active, undeleted beds on ``floor`` with their open attributes merged into one text."""
-    t = Tables(spark, root)
-    return bed_attributes_frames(t.ca_d_location, t.ca_f_capman_location_attribute,
-                                 t.ca_d_capman_reference_attribute, floor)
-
-
-BED_ATTRIBUTES_SQL = """
-SELECT l.institution_display AS organization, l.building_display AS building,
-       l.floor_display AS floor_level, l.unit_display AS nurse_unit, l.room_display AS room,
-       l.bed_display AS bed,
-       coalesce(string_agg(r.display, ', ' ORDER BY r.display), '') AS location_attributes
-FROM ca_d_location l
-LEFT JOIN ca_f_capman_location_attribute a ON a.location_id = l.location_id
-LEFT JOIN ca_d_capman_reference_attribute r ON r.reference_attribute_id = a.reference_attribute_id
-WHERE l.delete_ind = false AND l.active_ind = 1 AND l.location_type = 'Bed' AND a.end_dttm IS NULL
-  AND l.floor_display = '{floor}'
-GROUP BY 1, 2, 3, 4, 5, 6"""
+    return bed_attributes_frames(Tables(spark, root).location, floor)

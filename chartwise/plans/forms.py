@@ -1,9 +1,8 @@
 """Form catalog: the fields of each active form, reached through input links.
 
-Form -> form definition -> section -> input -> name-value link -> task assay,
-each level active and (for forms and sections) effective at the run time,
-inputs of layout types excluded, links followed only where the parent and
-merge names match.  Event code displays come from a code table (left join).
+A form version lists its sections; a section version lists its inputs and what they record. Forms
+and sections must be active and effective at the run time, inputs active and not mere layout, and
+a link counts only where its parent and target names match.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 
 from chartwise.functions import temporal
 from chartwise.functions.temporal import ts_lit
-from chartwise.operators.joins import broadcast_if_bounded
 from chartwise.sources.tables import Tables
 
 # Input types that carry no charted value (labels and layout elements).
@@ -22,66 +20,31 @@ INPUT_LINK = "DCP_INPUT_REF"
 ASSAY_LINK = "DISCRETE_TASK_ASSAY"
 
 
-def _effective(df: DataFrame, at) -> DataFrame:
-    return df.filter((F.col("beg_effective_dt_tm") < at) & (F.col("end_effective_dt_tm") > at))
-
-
-def form_catalog_frames(forms_ref: DataFrame, forms_def: DataFrame, section_ref: DataFrame,
-                        input_ref: DataFrame, name_value_prefs: DataFrame, task_assay: DataFrame,
-                        code_table: DataFrame, as_of, prefix: str = "Optical Rx") -> DataFrame:
+def form_catalog_frames(forms: DataFrame, inputs: DataFrame, as_of, prefix: str = "Optical Rx") -> DataFrame:
     at = ts_lit(as_of)
-    forms = _effective(forms_ref.filter(F.col("active_ind") == 1), at).filter(
-        F.col("definition").startswith(prefix)
-    ).select("dcp_form_instance_id", F.trim("description").alias("form_name"),
-             F.trim("definition").alias("form_def"))
-    defs = forms_def.filter(F.col("active_ind") == 1).select("dcp_form_instance_id", "dcp_section_ref_id")
-    sections = _effective(section_ref.filter(F.col("active_ind") == 1), at).select(
-        "dcp_section_ref_id", "dcp_section_instance_id", F.trim("description").alias("section"),
-        F.trim("definition").alias("section_def"),
-    )
-    inputs = input_ref.filter(
-        (F.col("active_ind") == 1) & ~F.col("input_type").isin(*LAYOUT_INPUT_TYPES)
-    ).select("dcp_section_instance_id", "dcp_input_ref_id")
-    links = name_value_prefs.filter(
-        (F.col("parent_entity_name") == INPUT_LINK) & (F.col("merge_name") == ASSAY_LINK)
-        & (F.col("merge_id") > 0)
-    ).select(F.col("parent_entity_id").alias("dcp_input_ref_id"), F.col("merge_id").alias("task_assay_cd"))
-    assays = task_assay.select("task_assay_cd", "event_cd", F.col("mnemonic").alias("dta_mnemonic"))
-    codes = broadcast_if_bounded(code_table.select(F.col("code").alias("event_cd"),
-                                                   F.col("display").alias("event_code_display")))
-    rows = (
-        forms.join(defs, "dcp_form_instance_id").join(sections, "dcp_section_ref_id")
-        .join(inputs, "dcp_section_instance_id").join(links, "dcp_input_ref_id")
-        .join(assays, "task_assay_cd").join(codes, "event_cd", "left")
-    )
-    keys = ["form_name", "form_def", "section", "section_def", "event_code_display"]
-    return rows.select(*keys, "event_cd", "task_assay_cd", "dta_mnemonic").orderBy(
-        *[F.col(k).asc_nulls_last() for k in keys], F.col("event_cd").asc_nulls_last(),
-        F.col("task_assay_cd").asc_nulls_last(), F.col("dta_mnemonic").asc_nulls_last(),
+    live_forms = forms.filter(
+        (F.col("active_ind") == 1) & (F.col("form_active_ind") == 1)
+        & (F.col("form_beg_dt_tm") < at) & (F.col("form_end_dt_tm") > at)
+        & F.col("form_definition").startswith(prefix)
+    ).select("dcp_section_ref_id", F.trim("form_description").alias("form_name"),
+             F.trim("form_definition").alias("form_def"))
+    fields = inputs.filter(
+        (F.col("section_active_ind") == 1) & (F.col("section_beg_dt_tm") < at) & (F.col("section_end_dt_tm") > at)
+        & (F.col("input_active_ind") == 1) & ~F.col("input_type").isin(*LAYOUT_INPUT_TYPES)
+        & (F.col("parent_entity_name") == INPUT_LINK) & (F.col("merge_name") == ASSAY_LINK) & (F.col("merge_id") > 0)
+    ).select(
+        "dcp_section_ref_id", F.trim("section_description").alias("section"),
+        F.trim("section_definition").alias("section_def"), F.col("event_display").alias("event_code_display"),
+        "event_cd", F.col("merge_id").alias("task_assay_cd"), F.col("mnemonic").alias("dta_mnemonic"),
     )
+    columns = ["form_name", "form_def", "section", "section_def", "event_code_display", "event_cd",
+               "task_assay_cd", "dta_mnemonic"]
+    return live_forms.join(fields, "dcp_section_ref_id").select(*columns).orderBy(
+        *[F.col(c).asc_nulls_last() for c in columns])
 
 
 def form_catalog(spark: SparkSession, root: str, as_of=None, prefix: str = "Optical Rx") -> DataFrame:
     """Fields of each active form whose definition starts with ``prefix``, sorted by form and section."""
     as_of = temporal.resolve_as_of(spark, as_of)
     t = Tables(spark, root)
-    return form_catalog_frames(t.dcp_forms_ref, t.dcp_forms_def, t.dcp_section_ref, t.dcp_input_ref,
-                               t.name_value_prefs, t.discrete_task_assay, t.code_value, as_of, prefix)
-
-
-FORM_CATALOG_SQL = """
-SELECT trim(f.description) AS form_name, trim(f.definition) AS form_def, trim(s.description) AS section,
-       trim(s.definition) AS section_def, c.display AS event_code_display, a.event_cd, a.task_assay_cd,
-       a.mnemonic AS dta_mnemonic
-FROM dcp_forms_ref f
-JOIN dcp_forms_def d ON d.dcp_form_instance_id = f.dcp_form_instance_id AND d.active_ind = 1
-JOIN dcp_section_ref s ON s.dcp_section_ref_id = d.dcp_section_ref_id AND s.active_ind = 1
-  AND s.beg_effective_dt_tm < {as_of} AND s.end_effective_dt_tm > {as_of}
-JOIN dcp_input_ref i ON i.dcp_section_instance_id = s.dcp_section_instance_id AND i.active_ind = 1
-  AND i.input_type NOT IN (0, 1, 21)
-JOIN name_value_prefs n ON n.parent_entity_id = i.dcp_input_ref_id AND n.parent_entity_name = 'DCP_INPUT_REF'
-  AND n.merge_name = 'DISCRETE_TASK_ASSAY' AND n.merge_id > 0
-JOIN discrete_task_assay a ON a.task_assay_cd = n.merge_id
-LEFT JOIN code_value c ON c.code = a.event_cd
-WHERE f.active_ind = 1 AND f.beg_effective_dt_tm < {as_of} AND f.end_effective_dt_tm > {as_of}
-  AND starts_with(f.definition, '{prefix}')"""
+    return form_catalog_frames(t.form_section, t.section_input, as_of, prefix)

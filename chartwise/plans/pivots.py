@@ -2,8 +2,8 @@
 
 Only the pivot names (bounded by the crosswalk's target elements) reach the
 driver: they become the column list of one ``groupBy().pivot()``, which is a
-single shuffle of the long rows.  The long-form cell grid is that pivot
-unpivoted again, so no join of groups against names is ever formed.
+single shuffle of the long rows.  The long rows are written once and read for
+each step, so the conversion behind them runs once.
 """
 
 from __future__ import annotations
@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from chartwise.operators.merge import ordered_text
 from chartwise.operators.reshape import (
     PIVOT_KEYS,
+    cell_grid,
     discover_names,
     first_seen_order,
     pivot_wide,
-    unpivot_cells,
 )
 from chartwise.plans.conversion import convert_exam_long
-from chartwise.session import new_run_dir
+from chartwise.session import new_run_dir, staged
 from chartwise.sources.files import read_csv_strings, write_csv
 
 
@@ -30,10 +30,8 @@ def _long(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def convert_exam_wide_cells(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The full wide-pivot cell grid in long form; blanks are ''."""
-    long = _long(spark, root, as_of).filter(F.col("pivot_column").isNotNull())
-    names = discover_names(long, "pivot_column", PIVOT_KEYS)
-    wide = pivot_wide(long, PIVOT_KEYS, "pivot_column", "epic_data_val", names)
-    return unpivot_cells(wide, PIVOT_KEYS, names, "pivot_column", "cell")
+    long = staged(_long(spark, root, as_of), "exam-long")
+    return cell_grid(long, PIVOT_KEYS, "pivot_column", "epic_data_val")
 
 
 def pivot_name_order(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -66,7 +64,7 @@ def convert_exam_wide(spark: SparkSession, root: str, as_of=None, out_dir: str |
     ``out_dir/wide_csv``.  Returns the wide DataFrame.
     """
     out_dir = out_dir or new_run_dir(spark, "exam-wide")
-    long = _long(spark, root, as_of).filter(F.col("pivot_column").isNotNull())
+    long = staged(_long(spark, root, as_of).filter(F.col("pivot_column").isNotNull()), "exam-long")
     names = _ordered_names(long)
     wide = pivot_wide(long, PIVOT_KEYS, "pivot_column", "epic_data_val", names)
     write_csv(wide, f"{out_dir}/wide_csv")

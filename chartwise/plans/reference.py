@@ -59,7 +59,7 @@ def _staff(template: str, as_of=None, **extra) -> str:
     return render(template, **params)
 
 
-def reference_sql(name: str, as_of=None) -> str:
+def reference_sql(name: str, as_of=None, **extra) -> str:
     """Rendered reference SQL of plan ``name`` with its default parameters."""
     p30 = run_params(as_of, days=config.EXAM_DAYS)
     exam = rc.recode_sql(rc.exam_rules())
@@ -172,5 +172,5 @@ def reference_sql(name: str, as_of=None) -> str:
     if name == "incremental_convert_exam":
         return reference_sql("convert_exam", as_of)
     if name == "staff_assignments":
-        return _staff(st.STAFF_ASSIGNMENTS_SQL, as_of, limit=config.ASSIGNMENT_LIMIT)
+        return _staff(st.STAFF_ASSIGNMENTS_SQL, as_of, limit=config.ASSIGNMENT_LIMIT, **extra)
     raise KeyError(f"no reference SQL for {name!r}")

@@ -125,7 +125,8 @@ def _users_since(sessions: DataFrame, since) -> DataFrame:
     return s.select(F.col("user_id").alias("ccmp_id")).distinct()
 
 
-def staff_idle(spark: SparkSession, root: str, as_of=None, months: int = config.IDLE_MONTHS) -> DataFrame:
+def staff_idle(spark: SparkSession, root: str, as_of=None, months: int = config.IDLE_MONTHS,
+               issuer: str = config.CLINICAL_ISSUER) -> DataFrame:
     """Names of linked staff with no messaging session in the last ``months`` months.
 
     Staff without a messaging profile have no sessions and are included.
@@ -134,7 +135,7 @@ def staff_idle(spark: SparkSession, root: str, as_of=None, months: int = config.
     as_of = temporal.resolve_as_of(spark, as_of)
     t = Tables(spark, root)
     recent = _users_since(t.connect_session, temporal.months_before(as_of, months))
-    idle = anti_join(_latest(spark, root), recent, "ccmp_id")
+    idle = anti_join(_latest(spark, root, issuer), recent, "ccmp_id")
     return idle.select("name_full_formatted").distinct().select(
         "name_full_formatted", F.lit(0).cast("bigint").alias("session_number")
     )
@@ -142,12 +143,13 @@ def staff_idle(spark: SparkSession, root: str, as_of=None, months: int = config.
 
 def staff_never_active(spark: SparkSession, root: str, as_of=None, months: int = config.IDLE_MONTHS,
                        role_prefix: str = config.ROLE_PREFIX,
-                       limit: int = config.NEVER_ACTIVE_LIMIT) -> DataFrame:
+                       limit: int = config.NEVER_ACTIVE_LIMIT,
+                       issuer: str = config.CLINICAL_ISSUER) -> DataFrame:
     """Long-standing active accounts in a role family with profile and extension but no session ever."""
     as_of = temporal.resolve_as_of(spark, as_of)
     t = Tables(spark, root)
     cutoff = temporal.months_before(as_of, months)
-    cand = _latest(spark, root).filter(
+    cand = _latest(spark, root, issuer).filter(
         (F.col("active_ind") == 1)
         & (F.col("active_status_dt_tm") < ts_lit(cutoff))
         & F.col("ccmp_id").isNotNull()
@@ -163,9 +165,10 @@ def staff_never_active(spark: SparkSession, root: str, as_of=None, months: int =
     )
 
 
-def staff_extensions(spark: SparkSession, root: str, prefix: str = config.EXTENSION_PREFIX) -> DataFrame:
+def staff_extensions(spark: SparkSession, root: str, prefix: str = config.EXTENSION_PREFIX,
+                     issuer: str = config.CLINICAL_ISSUER) -> DataFrame:
     """Active linked staff with a messaging profile whose extension has the site prefix, by role."""
-    rows = _latest(spark, root).filter(
+    rows = _latest(spark, root, issuer).filter(
         (F.col("active_ind") == 1) & F.col("ccmp_id").isNotNull() & F.col("extension").startswith(prefix)
     )
     return rows.select(
@@ -179,20 +182,16 @@ ASSIGNMENT_COLUMNS = ["care_position_profile_id", "care_position_name", "assignm
                       "assignment_end_dttm"]
 
 
-def staff_assignments(spark: SparkSession, root: str, username: str | None = None,
+def staff_assignments(spark: SparkSession, root: str, username: str,
                       issuer: str = config.CLINICAL_ISSUER,
                       limit: int = config.ASSIGNMENT_LIMIT) -> DataFrame:
     """The ``limit`` most recent care-position assignments claimed by a staff member.
 
     Found through the username alias and every messaging profile of the
-    account (no role ranking, so profile versions multiply rows).  With no
-    ``username`` the report is made for every username at once: the first
-    ``limit`` rows of each.
+    account (no role ranking, so profile versions multiply rows).
     """
     t = Tables(spark, root)
-    staff = t.prsnl.select("username")
-    if username is not None:
-        staff = staff.filter(F.col("username") == username)
+    staff = t.prsnl.select("username").filter(F.col("username") == username)
     linked = link_identities(staff, t.personnel_alias, context=config.USERNAME_CONTEXT, issuer=issuer)
     rows = (
         linked.join(t.connect_profile.select(*PROFILE_COLUMNS), "personnel_id", "inner")
@@ -211,13 +210,7 @@ def staff_assignments(spark: SparkSession, root: str, username: str | None = Non
         F.col("rpt_last_processed_dttm").asc_nulls_last(),
         F.col("care_position_name").asc_nulls_last(),
     ]
-    cols = PROFILE_COLUMNS + ASSIGNMENT_COLUMNS
-    if username is not None:
-        return rows.orderBy(*order).limit(limit).select(*cols)
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("username").orderBy(*order)
-    return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= limit).select(*cols)
+    return rows.orderBy(*order).limit(limit).select(*PROFILE_COLUMNS, *ASSIGNMENT_COLUMNS)
 
 
 def staff_open_positions(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -331,7 +324,7 @@ def extension_audit(spark: SparkSession, root: str, prefix: str = config.EXTENSI
     ext = F.col("extension")
     reason = (
         F.when(ext.isNull(), F.lit("missing"))
-        .when(~ext.rlike("^[0-9]{10}$"), F.lit("not_10_digits"))
+        .when(~ext.rlike(r"^[0-9]{10}\z"), F.lit("not_10_digits"))
         .when(~ext.startswith(prefix), F.lit("wrong_prefix"))
     )
     return rows.select("personnel_id", "username", "role_name", "extension", reason.alias("reason")).filter(
@@ -392,6 +385,19 @@ def assignments_in_effect(spark: SparkSession, root: str, as_of=None) -> DataFra
     return rows.filter((F.col("assignment_start_dttm") < at) & (end.isNull() | (end > at)))
 
 
+def on_duty_contacts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Who holds each care position at ``as_of``, with role, messaging profile and extension.
+
+    One row per assignment in effect; the contact columns are NULL for holders that no
+    clinical-system username links to.
+    """
+    contacts = _latest(spark, root).select(
+        "personnel_id", "name_full_formatted", "role_name", "ccmp_id", "extension")
+    return assignments_in_effect(spark, root, as_of).join(contacts, "personnel_id", "left").select(
+        "care_position_profile_id", "care_position_name", "personnel_id", "assignment_start_dttm",
+        "name_full_formatted", "role_name", "ccmp_id", "extension")
+
+
 def assignments_starting_soon(spark: SparkSession, root: str, as_of=None, days: int = 14) -> DataFrame:
     """Assignments starting from today's midnight to midnight ``days`` days on, both inclusive."""
     as_of = temporal.resolve_as_of(spark, as_of)
@@ -593,6 +599,7 @@ FROM (
    AND pa.alias_issuer = '{issuer}'
   JOIN connect_profile c ON c.personnel_id = pa.personnel_id
   JOIN personnel_assignment a ON a.personnel_id = pa.personnel_id
+  WHERE p.username = '{username}'
 ) WHERE rn <= {limit}"""
 
 STAFF_OPEN_POSITIONS_SQL = """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session clock (all timestamps are
 # zone-less), adaptive execution with skew-join splitting for the patient
@@ -53,3 +53,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the shared folder, unique to this call."""
     return f"{shared_dir(spark)}/chartwise-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared folder and read it back.
+
+    What follows starts from files that every executor can read, and runs
+    what came before only once.
+    """
+    path = f"{new_run_dir(df.sparkSession, label)}.parquet"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -37,13 +37,14 @@ CROSSWALK_FIELDS = (
 NULL_TOKENS = ("", "NULL", "null", "\\N")
 
 # One field, preceded by the comma that opens it: a quoted field (doubled
-# quotes allowed inside) or a run of non-comma characters.  The line is
+# quotes allowed inside) that ends at a comma or the line's end, or a run of
+# non-comma characters.  Possessive repeats keep long fields off the stack.  The line is
 # prefixed with a comma so that every field, even an empty first one, is a
 # non-empty match.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
 
 # A whole number, optionally written with a zero fraction such as 7.00.
-WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0*)?$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0*)?\z"
 
 GOOD_COLUMNS = ["line_no"] + [name for name, _ in CROSSWALK_FIELDS] + ["event_code"]
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from chartwise.operators.reshape import discover_names, first_seen_order, pivot_wide, unpivot_cells
+from chartwise.operators.reshape import cell_grid, discover_names, first_seen_order, pivot_wide
 from chartwise.plans.conversion import pivot_column
 from chartwise.plans.event_quality import distinct_pairs
 
@@ -31,9 +31,8 @@ def test_pivot_sample(spark):
 def test_pivot_round_trip_gives_back_cells(spark):
     df = spark.createDataFrame(SCHOOL_ROWS, SCHOOL_SCHEMA).withColumn("count", F.col("count").cast("string"))
     keys = ["district", "schoolName", "class"]
-    names = discover_names(df, "category", keys)
-    cells = unpivot_cells(pivot_wide(df, keys, "category", "count", names), keys, names, "category", "count")
-    back = sorted(tuple(r) for r in cells.filter(F.col("count") != "").collect())
+    cells = cell_grid(df, keys, "category", "count")
+    back = sorted(tuple(r) for r in cells.filter(F.col("cell") != "").collect())
     assert back == sorted((d, s, c, cat, n) for d, s, c, cat, n in df.drop("seq").collect())
     assert cells.count() == 4 * 3
 
@@ -58,7 +57,13 @@ def test_empty_pivot_is_empty(spark):
     names = discover_names(df, "n", ["key"])
     assert names == []
     assert pivot_wide(df, ["key"], "n", "v", names).count() == 0
-    assert unpivot_cells(pivot_wide(df, ["key"], "n", "v", names), ["key"], names, "n", "v").count() == 0
+    assert cell_grid(df, ["key"], "n", "v").count() == 0
+
+
+def test_cell_grid_takes_any_number_of_names(spark):
+    df = spark.range(10_500).selectExpr("id % 2 AS key", "concat('n', id) AS n", "'x' AS v")
+    cells = cell_grid(df, ["key"], "n", "v")
+    assert (cells.count(), cells.filter("cell = 'x'").count()) == (21_000, 10_500)
 
 
 def test_distinct_pairs_sample(spark):
