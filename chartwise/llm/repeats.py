@@ -7,9 +7,9 @@ bytes hash lowest. The choice depends on the string alone, so equal strings choo
 
 1. Leading bytes that occur in one document only cannot lead to a repeat; they are told apart by
    hashes, and their suffixes are dropped.
-2. The other suffixes travel with the bytes around them. Spark samples splitters and deals them to
-   ranges of leading bytes. A splitter never parts equal leading bytes, so comparing across a
-   boundary cannot find a further match.
+2. The other suffixes travel with the bytes around them, dealt to ranges of leading bytes. The
+   splitters come from a sample of every text. A splitter never parts equal leading bytes, so
+   comparing across a boundary cannot find a further match.
 3. Each range sorts its strings locally by multikey quicksort, word after word, where only strings
    that are still tied go on, and equal strings learn their smallest document.
 
@@ -19,8 +19,8 @@ range about once per task.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,8 @@ BLOCK = 1 << 22
 PLACE = np.uint64((1 << 24) - 1)
 # Hashes are dealt by their first 14 bits and compared by the 32 that follow.
 BUCKET_BITS, REST_BITS = 14, 32
+# One place in this many gives a sample for the splitters.
+SAMPLED = 997
 # Suffixes sorted at once, and anchors collected before they are dealt out.
 SUFFIXES = 40_000
 ANCHORS = 1_000_000
@@ -169,14 +171,30 @@ def shared_leads(rows: DataFrame) -> DataFrame:
     return found.groupBy("doc").agg(F.collect_set("lead").alias("leads"))
 
 
-SUFFIX = "lead bigint, row int, doc bigint, first bigint, more int, around binary"
+def splitters(rows: DataFrame, ranges: int) -> np.ndarray:
+    """Leading words that part the suffixes of all texts in about equal ranges."""
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros(0, np.uint64)]
+            for doc, text in zip(batch["doc"].to_pylist(), texts(batch["text"])):
+                raw = text.encode()
+                if len(raw) >= LENGTH:
+                    found.append(words_at(raw)[doc % SAMPLED::SAMPLED])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["lead"])
+
+    sampled = rows.select("doc", "text").mapInArrow(sample, "lead bigint")
+    shares = [i / ranges for i in range(1, ranges)]
+    return np.array(sampled.agg(F.percentile_approx("lead", shares)).first()[0] or [] if shares else [], np.int64)
+
+
+SUFFIX = "part int, lead bigint, row int, doc bigint, first bigint, more int, around binary"
 REPEAT = "row int, doc bigint, first bigint, last bigint"
-KINDS = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
 
 
-def suffixes(rows: DataFrame) -> DataFrame:
+def suffixes(rows: DataFrame, bounds: np.ndarray) -> DataFrame:
     """Suffixes with shared leading bytes: ``around`` holds the strings at ``first``
-    and the ``more`` places behind it.
+    and the ``more`` places behind it, ``part`` is the range between ``bounds``.
 
     Strings that were met in a smaller document of the same task are repeats already. A run of
     them takes one row without ``around``.
@@ -184,61 +202,65 @@ def suffixes(rows: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: dict[bytes, int] = {}
-        out: list[tuple] = []
+        out: list[tuple[np.ndarray, ...]] = []
+        strings: list[bytes | None] = []
 
         def cut_off() -> pa.RecordBatch:
+            lead, row, doc, first, more = map(np.concatenate, zip(*out))
+            part = np.searchsorted(bounds, lead, "right")
+            columns = [part.astype(np.int32), lead, row.astype(np.int32), doc, first, more.astype(np.int32)]
             return pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(zip(*out), KINDS)], [x.split()[0] for x in SUFFIX.split(", ")])
+                [*map(pa.array, columns), pa.array(strings, pa.binary())], [x.split()[0] for x in SUFFIX.split(", ")])
 
         for batch in batches:
             for row, doc, text, leads in zip(
                     batch["row"].to_pylist(), batch["doc"].to_pylist(), unpacked(batch["packed"]), batch["leads"]):
                 place, first, last, lead = anchors(text)
                 known = np.isin(lead.astype(np.int64), leads.values.to_numpy())
-                start = end = -1  # of the run of repeats that is open
-                for at, a, b in zip(place[known].tolist(), first[known].tolist(), last[known].tolist()):
-                    around = text[a:b + LENGTH]
-                    key = hashlib.blake2b(around, digest_size=16).digest()
-                    if met.setdefault(key, doc) < doc:
-                        if a != end + 1 or start < 0:
-                            if start >= 0:
-                                out.append((hash((doc, start)), row, doc, start, end - start, None))
-                            start = a
-                        end = b
-                    else:
-                        met[key] = doc
-                        # In this byte order the number repeats bytes of ``around``, which shuffle files compress.
-                        out.append((int.from_bytes(text[at:at + 8], "little", signed=True), row, doc, a, b - a, around))
-                if start >= 0:
-                    out.append((hash((doc, start)), row, doc, start, end - start, None))
+                if not known.any():
+                    continue
+                place, first, last = place[known], first[known], last[known]
+                around = [text[a:b] for a, b in zip(first.tolist(), (last + LENGTH).tolist())]
+                owner = np.array([met.setdefault(x, doc) for x in around])
+                for i in np.flatnonzero(owner > doc).tolist():
+                    met[around[i]] = doc
+                repeat = owner < doc
+                # In this byte order the number repeats bytes of ``around``, which shuffle files compress.
+                begin = words_at(text)[place].view(np.int64)
+                new = ~repeat
+                heads = np.flatnonzero(repeat & np.append(True, new[:-1] | (first[1:] != last[:-1] + 1)))
+                tails = np.flatnonzero(repeat & np.append(new[1:] | (first[1:] != last[:-1] + 1), True))
+                at = np.concatenate([np.flatnonzero(new), heads])
+                end = np.concatenate([last[new], last[tails]])
+                out.append((begin[at], np.full(len(at), row), np.full(len(at), doc), first[at], end - first[at]))
+                strings += compress(around, new.tolist())
+                strings += [None] * len(heads)
                 if len(met) > ANCHORS // 4:
                     met.clear()
-                if len(out) >= SUFFIXES:
+                if len(strings) >= SUFFIXES:
                     yield cut_off()
-                    out = []
+                    out, strings = [], []
         if out:
             yield cut_off()
 
     return rows.mapInArrow(cut, SUFFIX)
 
 
-def same_strings(buffer: bytes, starts: np.ndarray, length: int = LENGTH) -> np.ndarray:
+def same_strings(buffer: pa.Buffer | bytes, starts: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """A number for every start; equal exactly for equal strings of ``length`` bytes.
 
     Multikey quicksort on eight bytes at a time: strings alone in their group are left behind.
     """
     words = words_at(buffer)
-    group = np.zeros(len(starts), np.int64)
     result = np.arange(len(starts))
-    tied = np.arange(len(starts))
+    group, tied = np.zeros(len(starts), np.int64), result
     for offset in [*range(0, length - 8, 8), length - 8]:
         word = words[starts[tied] + offset]
-        order = np.lexsort((word, group))
+        order = np.lexsort((word, group)) if offset else np.argsort(word)
         word, group, tied = word[order], group[order], tied[order]
         new = np.append(True, (np.diff(group) != 0) | (word[1:] != word[:-1]))
-        group = np.cumsum(new)
-        several = np.bincount(group)[group] > 1
-        group, tied = group[several], tied[several]
+        several = ~(new & np.append(new[1:], True))
+        group, tied = np.cumsum(new)[several], tied[several]
         if not len(tied):
             return result
     head = np.flatnonzero(np.diff(group, prepend=-1))
@@ -246,54 +268,74 @@ def same_strings(buffer: bytes, starts: np.ndarray, length: int = LENGTH) -> np.
     return result
 
 
-def repeated_runs(rows: list[tuple]) -> pa.RecordBatch:
-    """Runs of strings that a smaller document has; ``rows`` are whole groups of equal leads."""
-    settled = [(row, doc, first, first + more) for _, row, doc, first, more, around in rows if around is None]
-    rows = [r for r in rows if r[5] is not None]
-    found = [np.array(c, np.int64) for c in zip(*settled)] or [np.zeros(0, np.int64)] * 4
-    if rows:
-        row, doc, first, more = (np.array(c, np.int64) for c in list(zip(*rows))[1:5])
-        counts = more + 1
-        ends = np.cumsum(counts)
+def repeated_runs(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Runs of strings that a smaller document has; ``batches`` hold whole groups of equal leads."""
+    whole = pa.concat_batches(batches)
+    around = whole["around"]
+    lead, row, doc, first, more = (whole[c].to_numpy().astype(np.int64) for c in ("lead", "row", "doc", "first", "more"))
+    settled = around.is_null().to_numpy(zero_copy_only=False)
+
+    # Rows with equal bytes are compared once: all but those of the smallest document are repeats.
+    same = around.dictionary_encode().indices.fill_null(-1).to_numpy()
+    least = np.full(len(doc) + 1, NO_ID)
+    np.minimum.at(least, same, np.where(settled, NO_ID, doc))
+    settled |= doc > least[same]
+    rows = np.flatnonzero(~settled)
+    cuts = np.flatnonzero(np.append(True, np.diff(lead[rows]) != 0)) if len(rows) else rows
+    sizes = np.diff(np.append(cuts, len(rows)))
+    rows = rows[np.repeat(sizes > 1, sizes)]  # a lead on its own repeats nothing
+
+    runs = [(row[settled], doc[settled], first[settled], (first + more)[settled])]
+    if len(rows):
+        _, places, buffer = around.buffers()
+        begin = np.frombuffer(places, np.int32)[around.offset:][rows].astype(np.int64)
+        counts = more[rows] + 1
         owner = np.repeat(np.arange(len(rows)), counts)
-        step = np.arange(len(owner)) - (ends - counts)[owner]
-        sizes = counts + LENGTH - 1
-        label = same_strings(b"".join(r[5] for r in rows), (np.cumsum(sizes) - sizes)[owner] + step)
+        step = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
+        label = same_strings(buffer, begin[owner] + step)
+        owner = rows[owner]
         least = np.full(len(owner), NO_ID)
         np.minimum.at(least, label, doc[owner])
         repeat = doc[owner] > least[label]
         edge = np.diff(owner) != 0
         a = np.flatnonzero(repeat & np.append(True, edge | ~repeat[:-1]))
         b = np.flatnonzero(repeat & np.append(edge | ~repeat[1:], True))
-        runs = row[owner[a]], doc[owner[a]], first[owner[a]] + step[a], first[owner[a]] + step[b]
-        found = [np.concatenate(c) for c in zip(found, runs)]
+        runs.append((row[owner[a]], doc[owner[a]], first[owner[a]] + step[a], first[owner[a]] + step[b]))
+    found = [np.concatenate(c) for c in zip(*runs)]
     names = [x.split()[0] for x in REPEAT.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array(found[0].astype(np.int32)), *map(pa.array, found[1:])], names)
 
 
-def find_repeats(found: DataFrame) -> DataFrame:
-    """Runs of repeated strings from suffixes that are dealt to ranges of leading bytes."""
+def find_repeats(found: DataFrame, ranges: int) -> DataFrame:
+    """Runs of repeated strings from suffixes that are dealt to ``ranges`` by their ``part``."""
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple] = []
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
-                if len(rows) >= SUFFIXES and row[0] != rows[-1][0]:
-                    yield repeated_runs(rows)
-                    rows = []
-                rows.append(row)
-        if rows:
-            yield repeated_runs(rows)
+            if sum(map(len, held)) >= SUFFIXES:
+                going_on = batch["lead"].to_numpy() == held[-1]["lead"][-1].as_py()
+                if not going_on.all():
+                    end = int(np.argmin(going_on))
+                    yield repeated_runs([*held, batch[:end]])
+                    held, batch = [], batch[end:]
+            if len(batch):
+                held.append(batch)
+        if held:
+            yield repeated_runs(held)
 
-    return found.repartitionByRange("lead").sortWithinPartitions("lead").mapInArrow(sort, REPEAT)
+    dealt = found.repartitionById(ranges, "part").drop("part")
+    return dealt.sortWithinPartitions("lead").mapInArrow(sort, REPEAT)
 
 
-def repeated_bytes(size: int, runs: list[dict]) -> np.ndarray:
-    """Which bytes of a text of ``size`` bytes are covered by repeated strings."""
-    change = np.zeros(size + 1, np.int32)
-    np.add.at(change, [r["first"] for r in runs], 1)
-    np.add.at(change, [r["last"] + LENGTH for r in runs], -1)
-    return np.cumsum(change[:-1]) > 0
+def removed_spans(runs: list[dict]) -> list[list[int]]:
+    """First byte and end of every stretch that runs of repeated strings cover."""
+    spans: list[list[int]] = []
+    for first, end in sorted((r["first"], r["last"] + LENGTH) for r in runs):
+        if spans and first <= spans[-1][1]:
+            spans[-1][1] = max(end, spans[-1][1])
+        else:
+            spans.append([first, end])
+    return spans
 
 
 @F.arrow_udf(T.StructType([
@@ -303,10 +345,11 @@ def without_runs(packed: pa.Array, runs: pa.Array) -> pa.Array:
     """A text's bytes outside the runs of repeated strings, and how much is gone."""
     kept, removed, spans = [], [], []
     for text, found in zip(unpacked(packed), runs):
-        gone = repeated_bytes(len(text), found.as_py() or [])
-        kept.append(np.frombuffer(text, np.uint8)[~gone].tobytes())
-        removed.append(int(gone.sum()))
-        spans.append(int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()))
+        gone = removed_spans(found.as_py() or [])
+        starts, ends = [0, *(end for _, end in gone)], [*(first for first, _ in gone), len(text)]
+        kept.append(b"".join(text[a:b] for a, b in zip(starts, ends)))
+        removed.append(len(text) - len(kept[-1]))
+        spans.append(len(gone))
     return pa.StructArray.from_arrays(
         [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
         ["kept", "n_removed", "n_spans"])
@@ -322,7 +365,8 @@ def with_unrepeated(docs: DataFrame, name: str = "unrepeated") -> DataFrame:
     rows = numbered(docs)
     # Both joins below read this table as a whole, so Spark shuffles the texts once for the two.
     packed = rows.select("doc", "row", "rest", compressed("text").alias("packed"))
-    runs = find_repeats(suffixes(packed.join(shared_leads(rows), "doc")))
+    bounds = splitters(rows, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    runs = find_repeats(suffixes(packed.join(shared_leads(rows), "doc"), bounds), len(bounds) + 1)
     gathered = runs.groupBy("doc").agg(F.collect_list(F.struct("row", "first", "last")).alias("runs"))
     own = F.filter("runs", lambda run: run["row"] == F.col("row"))
     return packed.join(gathered, "doc", "left").select("rest.*", without_runs("packed", own).alias(name))
