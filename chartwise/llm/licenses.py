@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartwise.llm.texts import texts
+from chartwise.llm.texts import bound_batches, texts
 from chartwise.sources.tables import read_table
 
 MIN_COVERAGE = 0.8
@@ -137,6 +137,7 @@ def scan_licenses(docs: DataFrame, licenses: dict[str, str] = LICENSES) -> DataF
     Letter case and punctuation don't matter. Null and empty texts hold no license; repeated rows
     are reported alike. Needs ``doc_id`` and ``text``; other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     kind = "array<struct<license: string, coverage: double, first_word: int, end_word: int>>"
 
     @F.arrow_udf(kind)

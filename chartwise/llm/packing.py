@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartwise.llm.texts import bound_batches
 from chartwise.llm.tokens import Encoder, tokenizer_path
 from chartwise.session import staged
 from chartwise.sources.tables import read_table
@@ -180,6 +181,7 @@ def pack_documents(docs: DataFrame, path: str) -> DataFrame:
     ``sequence_id`` and ``offset`` say where it lies. Null and empty texts hold the end id alone.
     Repeated rows are packed one by one. Needs ``doc_id`` and ``text``; other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     rows = staged(tokenised(docs, path), "tokenised")
     shared = docs.sparkSession.sparkContext.broadcast(rarity(rows))
 

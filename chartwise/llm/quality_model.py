@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartwise.llm.texts import texts
+from chartwise.llm.texts import bound_batches, texts
 from chartwise.session import staged
 from chartwise.sources.tables import read_table
 
@@ -159,6 +159,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     left out. Three quarters of them fit the ridge scores, the rest the calibration. Null texts
     count as empty. Without labels every score is 0.5. Other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     known = staged(docs.select("doc_id", text_statistics("text").alias("statistics")), "text-statistics")
     fold = F.pmod(F.xxhash64("doc_id"), F.lit(4))
     marked = labels.filter("label IS NOT NULL").select("doc_id", F.col("label").cast("double").alias("label"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartwise.llm.texts import texts
+from chartwise.llm.texts import bound_batches, texts
 from chartwise.sources.tables import read_table
 
 MIN_WORDS = 50
@@ -150,6 +150,7 @@ def with_verdicts(docs: DataFrame, trusted: DataFrame, name: str = "verdict") ->
     texts count as empty: they have no words and fail the length rule. Repeated rows are judged
     alike; other columns pass through.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(log_ratios(gram_counts(docs, trusted)))
 
     @F.arrow_udf(VERDICT)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartwise.llm.texts import texts
+from chartwise.llm.texts import bound_batches, texts
 from chartwise.sources.tables import read_table
 
 LENGTH = 50
@@ -362,6 +362,7 @@ def with_unrepeated(docs: DataFrame, name: str = "unrepeated") -> DataFrame:
     document: they are not compared with each other. Texts shorter than ``LENGTH`` bytes repeat
     nothing. Other columns pass through.
     """
+    bound_batches(docs.sparkSession)
     rows = numbered(docs)
     # Both joins below read this table as a whole, so Spark shuffles the texts once for the two.
     packed = rows.select("doc", "row", "rest", compressed("text").alias("packed"))

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartwise.llm.texts import texts
+from chartwise.llm.texts import bound_batches, texts
 from chartwise.operators.components import connected_components
 from chartwise.session import staged
 from chartwise.sources.tables import read_table
@@ -200,6 +200,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, distance: int = DISTANC
     link like any other. Repeated rows give equal rows; null ids never name a component unless it
     has no other. Needs ``doc_id`` and ``text``; other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     rows = staged(fingerprints(docs, words), "fingerprints")
     known = staged(rows.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     groups = connected_components(linked(known.select("bits"), distance)).select(

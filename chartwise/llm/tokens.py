@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from chartwise.llm.texts import texts
+from chartwise.llm.texts import bound_batches, texts
 from chartwise.llm.transducer import Transducer, compile_words
 from chartwise.sources.tables import read_table
 
@@ -157,6 +157,7 @@ def token_digests(docs: DataFrame, path: str) -> DataFrame:
     names a byte-level tokenizer file that every executor can read. Needs ``doc_id`` and
     ``text``; other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     lexicon = docs.sparkSession.sparkContext.broadcast(compile_lexicon(frequent_words(docs), path))
 
     @F.arrow_udf(TOKENS)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwise.llm.quality_model import in_fold, isotonic
-from chartwise.llm.texts import texts
+from chartwise.llm.texts import bound_batches, texts
 from chartwise.sources.tables import read_table
 
 # Labelled texts to learn from, at most.
@@ -126,6 +126,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     the rest for the calibration. Null texts count as empty. Without labels every score is the
     same. Other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     chosen = labels.filter("label IS NOT NULL AND doc_id IS NOT NULL").select(
         "doc_id", F.col("label").cast("int").alias("label"),
     ).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
