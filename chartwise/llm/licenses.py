@@ -3,6 +3,9 @@
 Words that occur exactly once in both the text and the template are anchors. The longest
 increasing run of anchors fixes the alignment, and the gaps between them are aligned the same
 way. A license is reported where enough of its words are found in order.
+
+Where a text holds a notice several times, none of its words is unique. Each occurrence of one of
+the template's words then serves as a given anchor, and the text around it is aligned alone.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -72,16 +76,20 @@ def in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return run[::-1]
 
 
-def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
-    """Places of matching words in both lists, in order."""
+def align(text: list[str], template: list[str], given: tuple[int, int] | None = None) -> list[tuple[int, int]]:
+    """Places of matching words in both lists, in order; ``given`` is a match to start from."""
     found: list[tuple[int, int]] = []
     gaps = [(0, len(text), 0, len(template))]
+    if given:
+        found, (i, j) = [given], given
+        gaps = [(0, i, 0, j), (i + 1, len(text), j + 1, len(template))]
     while gaps:
         a, b, c, d = gaps.pop()
-        while a < b and c < d and text[a] == template[c]:
+        # Words go on from a match; the text's own ends say nothing about where a notice begins.
+        while c and a < b and c < d and text[a] == template[c]:
             found.append((a, c))
             a, c = a + 1, c + 1
-        while a < b and c < d and text[b - 1] == template[d - 1]:
+        while d < len(template) and a < b and c < d and text[b - 1] == template[d - 1]:
             b, d = b - 1, d - 1
             found.append((b, d))
         if a == b or c == d:
@@ -103,6 +111,8 @@ class Template:
         # Its least everyday words; a text holds the license only near some of them.
         self.marks = {w for w in self.counts if len(w) > 3 or w.isdigit()}
         self.reach = len(self.words) // 2 + 4
+        # Most words that a notice may lack.
+        self.spare = sum(n / len(self.words) >= MIN_COVERAGE for n in range(len(self.words)))
 
     def regions(self, words: list[str]) -> Iterator[tuple[int, int]]:
         """Stretches of a text that lie near the template's marks."""
@@ -113,13 +123,31 @@ class Template:
                 yield max(0, places[start] - self.reach), places[i - 1] + self.reach + 1
                 start = i
 
+    def copies(self, words: list[str]) -> Iterator[tuple[int, int, tuple[int, int]]]:
+        """Stretches around single occurrences of a template word, and that match within them.
+
+        A notice lacks at most ``spare`` words, so one word more finds each of its copies.
+        """
+        places: dict[str, list[int]] = {w: [] for w, n in self.counts.items() if n == 1}
+        for i, w in enumerate(words):
+            if w in places:
+                places[w].append(i)
+        for word in sorted(places, key=lambda w: len(places[w]))[:self.spare + 1]:
+            at, j = places[word], self.words.index(word)
+            for before, i, behind in zip([-1, *at], at, [*at[1:], len(words)]):
+                start = max(before + 1, i - 2 * j - self.reach)
+                end = min(behind, i + 2 * (len(self.words) - j) + self.reach)
+                near = set(words[start:end])
+                if sum(w not in near for w in self.words) <= self.spare:
+                    yield start, end, (i - start, j)
+
     def find(self, words: list[str], vocabulary: set[str]) -> tuple[float, int, int] | None:
         """Best coverage and the words from the first to behind the last match."""
-        if sum(n for w, n in self.counts.items() if w in vocabulary) < MIN_COVERAGE * len(self.words):
+        if sum(w not in vocabulary for w in self.words) > self.spare:
             return None
         best = None
-        for start, end in self.regions(words):
-            pairs = align(words[start:end], self.words)
+        for start, end, given in chain(((*r, None) for r in self.regions(words)), self.copies(words)):
+            pairs = align(words[start:end], self.words, given)
             first = 0
             for i in range(1, len(pairs) + 1):
                 if i == len(pairs) or pairs[i][0] - pairs[i - 1][0] > self.reach:
@@ -127,6 +155,8 @@ class Template:
                     if share >= MIN_COVERAGE and (best is None or share > best[0]):
                         best = share, start + pairs[first][0], start + pairs[i - 1][0] + 1
                     first = i
+            if best and best[0] == 1:
+                break
         return best
 
 

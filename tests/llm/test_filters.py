@@ -93,3 +93,27 @@ def test_license_scan_finds_wording_in_place(spark, no_docs):
     assert (found[1, "MIT"].first_word, found[1, "MIT"].end_word) in {(2, 7), (7, 12)} and found[1, "MIT"].coverage == 1
     assert found[2, "MIT (full)"].first_word == 300
     assert licenses.scan_licenses(no_docs).count() == 0
+
+
+def scanned(text):
+    """License names in a text with the place of their best match."""
+    words = licenses.WORD.findall(text.lower())
+    found = {name: licenses.Template(name, wording).find(words, set(words)) for name, wording in licenses.LICENSES.items()}
+    return {name: hit for name, hit in found.items() if hit}
+
+
+@pytest.mark.parametrize("name", licenses.LICENSES)
+@pytest.mark.parametrize("between", ["", "and this software, too, " * 3, "other words " * 200])
+def test_repeated_notices_are_found(name, between):
+    notice = licenses.LICENSES[name]
+    size = len(licenses.WORD.findall(notice))
+    text = f"Made-up product notices. {notice} {between} {notice} {between} {notice} More words follow the last of them."
+    share, first, end = scanned(text)[name]
+    assert share == 1 and end - first == size
+
+
+def test_repeated_notices_with_changed_words_are_found():
+    full = licenses.LICENSES["MIT (full)"]
+    changed = [full.replace(a, "other") for a in ("sublicense", "merge", "charge")]
+    share, first, end = scanned("before " * 9 + " between ".join(changed) + " behind" * 9)["MIT (full)"]
+    assert 0.95 < share < 1 and end - first == len(licenses.WORD.findall(full))
