@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import pyarrow as pa
@@ -59,6 +59,23 @@ LICENSES = {
     ),
 }
 
+# Phrases that tell a license from its relatives, such as CC BY-NC from CC BY-NC-SA. All their words
+# have to be there, with no foreign word between them. Phrases behind the first go on from wording
+# that matches, too: "version 3" counts, "section 3" doesn't.
+TELLING = {
+    "MIT": ("MIT License",),
+    "Apache-2.0": ("Apache", "2.0"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "CC-BY-NC-4.0": ("BY-NC 4.0",),
+    "Apache-2.0 (header)": ("Apache", "2.0"),
+    "GPL (header)": ("GNU General Public License",),
+}
+
+
+def words_of(text: str) -> list[str]:
+    """Lower-case words, with one spelling of "license"."""
+    return WORD.findall(text.lower().replace("licence", "license"))
+
 
 def in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest run of pairs, sorted by their first place, whose second places increase."""
@@ -105,8 +122,12 @@ def align(text: list[str], template: list[str], given: tuple[int, int] | None =
 
 
 class Template:
-    def __init__(self, name: str, wording: str):
-        self.name, self.words = name, WORD.findall(wording.lower())
+    def __init__(self, name: str, wording: str, telling: Sequence[str] = ()):
+        self.name, self.words = name, words_of(wording)
+        # Places of the telling words; all but the first directly follow a matching word.
+        self.telling: list[int] = []
+        for word in words_of(" ".join(telling)):
+            self.telling.append(self.words.index(word, self.telling[-1] + 1 if self.telling else 0))
         self.counts = Counter(self.words)
         # Its least everyday words; a text holds the license only near some of them.
         self.marks = {w for w in self.counts if len(w) > 3 or w.isdigit()}
@@ -132,7 +153,8 @@ class Template:
         for i, w in enumerate(words):
             if w in places:
                 places[w].append(i)
-        for word in sorted(places, key=lambda w: len(places[w]))[:self.spare + 1]:
+        telling = {self.words[j] for j in self.telling}
+        for word in sorted(places, key=lambda w: (len(places[w]), w not in telling))[:self.spare + 1]:
             at, j = places[word], self.words.index(word)
             for before, i, behind in zip([-1, *at], at, [*at[1:], len(words)]):
                 start = max(before + 1, i - 2 * j - self.reach)
@@ -141,6 +163,12 @@ class Template:
                 if sum(w not in near for w in self.words) <= self.spare:
                     yield start, end, (i - start, j)
 
+    def told(self, pairs: list[tuple[int, int]]) -> bool:
+        """Whether matches hold the telling words with no foreign word before any but the first."""
+        at = {j: i for i, j in pairs}
+        matched = {i for i, _ in pairs}
+        return all(j in at for j in self.telling) and all(at[j] - 1 in matched for j in self.telling[1:])
+
     def find(self, words: list[str], vocabulary: set[str]) -> tuple[float, int, int] | None:
         """Best coverage and the words from the first to behind the last match."""
         if sum(w not in vocabulary for w in self.words) > self.spare:
@@ -152,7 +180,7 @@ class Template:
             for i in range(1, len(pairs) + 1):
                 if i == len(pairs) or pairs[i][0] - pairs[i - 1][0] > self.reach:
                     share = (i - first) / len(self.words)
-                    if share >= MIN_COVERAGE and (best is None or share > best[0]):
+                    if share >= MIN_COVERAGE and (best is None or share > best[0]) and self.told(pairs[first:i]):
                         best = share, start + pairs[first][0], start + pairs[i - 1][0] + 1
                     first = i
             if best and best[0] == 1:
@@ -160,11 +188,14 @@ class Template:
         return best
 
 
-def scan_licenses(docs: DataFrame, licenses: dict[str, str] = LICENSES) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, licenses: dict[str, str] = LICENSES, telling: dict[str, Sequence[str]] = TELLING,
+) -> DataFrame:
     """One row for every license found in a row of ``docs``: ``doc_id``, ``license``, ``coverage``,
     ``first_word`` and ``end_word`` (word places of the best match).
 
-    Letter case and punctuation don't matter. Null and empty texts hold no license; repeated rows
+    ``telling`` names phrases of a license's wording that a text has to hold unbroken. Letter case,
+    punctuation and the spelling "licence" don't matter. Null and empty texts hold no license; repeated rows
     are reported alike. Needs ``doc_id`` and ``text``; other columns are ignored.
     """
     bound_batches(docs.sparkSession)
@@ -172,12 +203,12 @@ def scan_licenses(docs: DataFrame, licenses: dict[str, str] = LICENSES) -> DataF
 
     @F.arrow_udf(kind)
     def found(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        templates = [Template(*x) for x in licenses.items()]
+        templates = [Template(name, wording, telling.get(name, ())) for name, wording in licenses.items()]
         fields = pa.struct({"license": pa.string(), "coverage": pa.float64(), "first_word": pa.int32(), "end_word": pa.int32()})
         for column in columns:
             rows = []
             for text in texts(column):
-                words = WORD.findall(text.lower())
+                words = words_of(text)
                 vocabulary = set(words)
                 hits = [(t.name, t.find(words, vocabulary)) for t in templates]
                 rows.append([dict(zip(fields.names, (name, *hit))) for name, hit in hits if hit])

@@ -97,8 +97,9 @@ def test_license_scan_finds_wording_in_place(spark, no_docs):
 
 def scanned(text):
     """License names in a text with the place of their best match."""
-    words = licenses.WORD.findall(text.lower())
-    found = {name: licenses.Template(name, wording).find(words, set(words)) for name, wording in licenses.LICENSES.items()}
+    words = licenses.words_of(text)
+    templates = [licenses.Template(name, wording, licenses.TELLING.get(name, ())) for name, wording in licenses.LICENSES.items()]
+    found = {t.name: t.find(words, set(words)) for t in templates}
     return {name: hit for name, hit in found.items() if hit}
 
 
@@ -117,3 +118,27 @@ def test_repeated_notices_with_changed_words_are_found():
     changed = [full.replace(a, "other") for a in ("sublicense", "merge", "charge")]
     share, first, end = scanned("before " * 9 + " between ".join(changed) + " behind" * 9)["MIT (full)"]
     assert 0.95 < share < 1 and end - first == len(licenses.WORD.findall(full))
+
+
+@pytest.mark.parametrize("notice", [
+    "Licensed under CC BY 4.0.", "Licensed under CC BY-SA 4.0.", "Licensed under CC BY-NC-SA 4.0.", "Licensed under CC BY-NC 3.0.",
+    "Released under the BSD license.", "Released under the MIT-0 license.", "Licensed under the Apache License, Version 1.1.",
+    "This work is licensed under the GNU General Public License, version 2.",
+    "This work is licensed under the GNU General Public License, version 2. See section 3.",
+    "This work is licensed under the GNU Lesser General Public License, version 3.",
+    licenses.LICENSES["GPL (header)"].replace("General", "Affero General"),
+])
+def test_relatives_are_not_taken_for_a_license(notice):
+    assert scanned(notice) == {} == scanned(f"Some words before. {notice} Some words behind. {notice} The end.")
+
+
+@pytest.mark.parametrize("notice, name", [
+    ("Released under the terms of the MIT licence", "MIT"), ("Licensed under the Apache License 2.0", "Apache-2.0"),
+    ("Licensed under the Apache Software License, version 2.0", "Apache-2.0"),
+    ("Licensed under Creative Commons BY-NC 4.0", "CC-BY-NC-4.0"),
+    ("Licensed under CC BY 4.0 and, for pictures, licensed under CC BY-NC 4.0", "CC-BY-NC-4.0"),
+    ("This work is licensed under the GNU General Public License (GPL), version 3", "GPL-3.0"),
+    ("This work is licensed under the GNU General Public License 3.0", "GPL-3.0"),
+])
+def test_other_ways_to_name_a_license_are_found(notice, name):
+    assert set(scanned(notice)) == {name} == set(scanned(f"Some words before. {notice}. Some words behind."))
