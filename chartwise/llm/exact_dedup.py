@@ -85,10 +85,30 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     )
 
 
+def chosen_rows(docs: DataFrame, mark: Column, winners: DataFrame) -> DataFrame:
+    """One row of ``docs``, with all columns, for every row of ``winners``.
+
+    A winner is named by ``keep_id`` and the ``mark`` of its text; ``group_size`` counts the rows it
+    stands for. If several rows of a group have the winner's id and mark, the one with the longest
+    text stays; a hash of all columns settles ties. Copies within a task are combined there.
+    """
+    winners = staged(winners.select("keep_id", "mark", "group_size"), "winners")
+    # Written on its own, so that Spark knows how small it is.
+    several = staged(winners.filter("group_size > 1"), "winners-of-several")
+
+    def named(by: DataFrame) -> DataFrame:
+        return docs.join(by, docs["doc_id"].eqNullSafe(by["keep_id"]) & (mark == by["mark"]), "left_semi")
+
+    row = F.struct(*[docs[c] for c in docs.columns])
+    rank = F.struct(-F.char_length(F.coalesce(docs["text"], F.lit(""))), F.xxhash64(row.cast("string")))
+    one = named(several).groupBy(docs["doc_id"], mark.alias("mark")).agg(F.min_by(row, rank).alias("row"))
+    return named(winners.filter("group_size = 1")).unionByName(one.select("row.*"))
+
+
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with all columns, one row of each group of equal texts."""
-    kept = exact_duplicates(docs.select("doc_id", "text")).filter("kept").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
+    """``docs`` with all columns, one row of each group of equal texts, also where ids repeat."""
+    winners = text_winners(docs.select("doc_id", "text")).withColumnRenamed("digest", "mark")
+    return chosen_rows(docs, sha256(normalised(docs["text"])), winners)
 
 
 def exact_duplicate_report(spark: SparkSession, root: str) -> DataFrame:

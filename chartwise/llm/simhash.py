@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartwise.llm.exact_dedup import chosen_rows
 from chartwise.llm.texts import bound_batches, texts
 from chartwise.operators.components import connected_components
 from chartwise.session import staged
@@ -212,10 +213,14 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, distance: int = DISTANC
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = WORDS, distance: int = DISTANCE) -> DataFrame:
-    """``docs`` with all columns, one document of each group of near-duplicates."""
-    found = near_duplicates(docs.select("doc_id", "text"), words, distance)
-    kept = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
+    """``docs`` with all columns, one row of each group of near-duplicates, also where ids repeat."""
+    mark = F.xxhash64(docs["text"])
+    # With the text's hash, an id that stands for several texts names each of their groups apart.
+    key = F.struct(docs["doc_id"].isNull().alias("no_id"), docs["doc_id"], mark.alias("mark"))
+    found = near_duplicates(docs.select(key.alias("doc_id"), "text"), words, distance)
+    groups = found.groupBy("component_id").agg(F.count("*").alias("group_size"))
+    winners = groups.select(F.col("component_id.doc_id").alias("keep_id"), "component_id.mark", "group_size")
+    return chosen_rows(docs, mark, winners)
 
 
 def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:

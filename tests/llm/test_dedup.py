@@ -77,6 +77,18 @@ def test_near_duplicates_with_odd_ids(odd_ids, no_docs):
     assert simhash.drop_near_duplicates(no_docs).columns == no_docs.columns
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_exact_duplicates, simhash.drop_near_duplicates])
+def test_one_row_of_each_group_stays(drop, odd_ids, docs):
+    assert sorted(map(tuple, drop(odd_ids).collect()), key=repr) == [(2, "other"), (7, "same words here"), (None, None)]
+    # An id with two texts, one of which loses to another id; and a null id beside it.
+    rows = [(1, "one text", "a"), (3, "one text", "b"), (3, "quite another", "c"), (3, "quite another", "c"), (None, None, "d"), (None, "last", "e")]
+    left = drop(docs.sparkSession.createDataFrame(rows, "doc_id long, text string, digest string"))
+    assert sorted(r.digest for r in left.collect()) == ["a", "c", "d", "e"]
+    once, twice = drop(docs), drop(docs.union(docs))
+    assert once.columns == twice.columns == docs.columns
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
 def plain_repeats(texts):
     first, out = {}, []
     for i, text in enumerate(t.encode() for t in texts):
