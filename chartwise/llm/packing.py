@@ -33,7 +33,6 @@ END_ID = 1
 GRID = 32
 SHARD_ROWS = 4096
 QUERY_TERMS = 12
-NEIGHBOURS = 64
 K1, B = 1.2, 0.75
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -120,15 +119,14 @@ class Index:
         order = np.argsort(self.terms, kind="stable")
         self.docs, self.scores, self.sorted = docs[order], self.weights[order], self.terms[order]
 
-    def neighbours(self, seed: int, unused: np.ndarray) -> list[int]:
-        """Unused documents that share the seed's heaviest terms, best first."""
+    def neighbours(self, seed: int, unused: np.ndarray, skipped: int = 0) -> list[int]:
+        """Unused documents that share the seed's heaviest terms behind ``skipped`` ones, best first."""
         own = slice(self.ends[seed - 1] if seed else 0, self.ends[seed])
-        heavy = self.terms[own][np.argsort(-self.weights[own], kind="stable")[:QUERY_TERMS]]
+        heavy = self.terms[own][np.argsort(-self.weights[own], kind="stable")[skipped:skipped + QUERY_TERMS]]
         spans = zip(np.searchsorted(self.sorted, heavy), np.searchsorted(self.sorted, heavy, "right"))
         postings = np.concatenate([np.arange(a, b) for a, b in spans])
         score = np.bincount(self.docs[postings], self.scores[postings], len(unused)) * unused
-        best = np.argsort(-score, kind="stable")[:NEIGHBOURS]
-        return best[score[best] > 0].tolist()
+        return np.argsort(-score, kind="stable")[:np.count_nonzero(score > 0)].tolist()
 
 
 def pack(rows: list[dict], idf: np.ndarray, mean: float) -> Iterator[list[tuple[int, int, int]]]:
@@ -161,10 +159,12 @@ def pack(rows: list[dict], idf: np.ndarray, mean: float) -> Iterator[list[tuple[
             return take > 0 and room >= GRID and not unused[i]
 
         more = place(seed)
-        if more:
-            for i in index.neighbours(seed, unused):
+        skipped, n_terms = 0, len(rows[seed]["terms"]) // 4
+        while more and skipped < n_terms and unused.any():  # lighter terms once the heavier lead to no more
+            for i in index.neighbours(seed, unused, skipped):
                 if not (more := place(i)):
                     break
+            skipped += QUERY_TERMS
         at = first
         while more and at < len(rows):  # no neighbours are left: go on in the shard's order
             if unused[at]:

@@ -78,6 +78,18 @@ def test_neighbours_share_rare_tokens():
     assert index.neighbours(0, np.array([False, False, False, True])) == [3]
 
 
+@pytest.mark.parametrize("own", [0, 20])
+def test_short_neighbours_fill_a_window(own):
+    """Every other document shares a term, which may be lighter than many of its ``own``."""
+    rows = []
+    for i in range(400):
+        ids = np.array([i % 2, *range(2 + own * i, 2 + own * (i + 1))], "<u4")
+        rows.append({"terms": ids.tobytes(), "counts": bytes([1] * len(ids)), "n_tokens": 16})
+    idf = np.array([1.0, 1.0, *[5.0] * 400 * own])
+    window = next(packing.pack(rows, idf, 16.0))
+    assert sum(n for *_, n in window) > packing.WINDOW - packing.GRID and all(i % 2 == 0 for i, _, _ in window)
+
+
 @pytest.mark.parametrize("count, slack", [(8, 0.0), (3, 0.1), (1, 0.0)])
 def test_shards_keep_their_bounds(docs, texts, count, slack):
     rows = shards.assign_shards(docs, count, slack=slack).collect()
