@@ -247,7 +247,9 @@ def collocations(docs: DataFrame, min_count: int = 100, top: int = 2000, trie_ph
                 ids.append(packed(values_by_code(entries, codes.max() + 1, "id").astype(np.int32)[codes]))
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
 
-    known = entries.select("block", "code", "lang", "word").join(words.select("lang", "word", "id"), ["lang", "word"])
+    # Rare words go on with id 0, so what is joined and gathered grows with the texts alone.
+    known = entries.join(words.select("lang", "word", "id"), ["lang", "word"], "left").select(
+        "block", "code", F.coalesce("id", F.lit(0)).alias("id"))
     coded = staged(with_values(blocks.select("block", "codes"), known, "id").mapInArrow(recode, "ids binary"), "word-ids")
 
     first_word = words.select(F.col("id").cast("int").alias("_id"), "lang")
