@@ -26,9 +26,10 @@ CSN_ALIAS_TYPE = 1077
 # Surname key prefix of test patients.
 TEST_PATIENT_PREFIX = "SYSTEMTEST"
 
-# Staff directory linking: alias context and the issuer of clinical-system usernames.
+# Staff directory linking: alias context, the issuer of clinical-system usernames and that of the directory's own.
 USERNAME_CONTEXT = "USERNAME"
 CLINICAL_ISSUER = "EHR_MAIN"
+DIRECTORY_ISSUER = "DIRECTORY"
 
 # Crosswalk files kept by hand for each conversion.
 EXAM_MAP = "exam_map.csv"

@@ -20,6 +20,8 @@ aggregate with partial aggregation before the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ from chartwise.operators.joins import (
     semi_join,
 )
 from chartwise.operators.merge import ordered_text
-from chartwise.session import new_run_dir
+from chartwise.session import new_run_dir, staged
 from chartwise.sources import crosswalk as cw
 from chartwise.sources.crosswalk import CROSSWALK_PARSE_SQL
 from chartwise.sources.tables import Tables
@@ -236,11 +238,12 @@ def convert_frames(
     return merge_converted(extracted.withColumn("epic_data_val", value)).select(*OUTPUT_COLUMNS)
 
 
-def crosswalk_lines(spark: SparkSession, root: str, file_name: str, path: str | None = None) -> DataFrame:
-    """Raw lines of a crosswalk: from the CSV file at ``path``, else from the ``code_map_csv`` table."""
+def crosswalk_lines(spark: SparkSession, root: str, file_name: str, path: str | None = None,
+                    quoted_breaks: bool = True) -> DataFrame:
+    """Records of a crosswalk: from the CSV file at ``path``, else from the ``code_map_csv`` table."""
     if path is None:
-        return Tables(spark, root).code_map_csv
-    return cw.lines_from_files(spark, path).withColumn("file_name", F.lit(file_name))
+        return Tables(spark, root).code_map_csv.filter(F.col("file_name") == file_name)
+    return cw.lines_from_files(spark, path, quoted_breaks).withColumn("file_name", F.lit(file_name))
 
 
 def _convert_tables(spark, root, file_name, rules, as_of, days, recode_values=True, crosswalk=None) -> DataFrame:
@@ -302,10 +305,11 @@ def convert_forms(spark: SparkSession, root: str, as_of=None, days: int = config
                               rc.prescription_rules(), as_of, days, out_dir, crosswalk)
 
 
-def exam_conversion(spark: SparkSession, root: str, as_of=None, days: int = config.EXAM_DAYS) -> DataFrame:
-    """The exam conversion as a lazy DataFrame (nothing written), for reports built on it."""
+def exam_conversion(spark: SparkSession, root: str, as_of=None, days: int = config.EXAM_DAYS,
+                    crosswalk: str | None = None) -> DataFrame:
+    """The exam conversion without writing its rows, for reports built on it."""
     as_of = temporal.resolve_as_of(spark, as_of)
-    return _convert_tables(spark, root, config.EXAM_MAP, rc.exam_rules(), as_of, days)
+    return _convert_tables(spark, root, config.EXAM_MAP, rc.exam_rules(), as_of, days, crosswalk=crosswalk)
 
 
 def forms_conversion(spark: SparkSession, root: str, as_of=None, days: int = config.FORMS_DAYS) -> DataFrame:
@@ -324,10 +328,13 @@ def pivot_column(area, element, cui):
 
 
 def convert_exam_long(spark: SparkSession, root: str, as_of=None,
-                      days: int = config.PIVOT_INPUT_DAYS) -> DataFrame:
-    """Long pivot input: unrecoded merged exam values with one pivot column name per element."""
+                      days: int = config.PIVOT_INPUT_DAYS, crosswalk: str | None = None) -> DataFrame:
+    """Long pivot input: unrecoded merged exam values with one pivot column name per element.
+
+    ``crosswalk`` is the path of a mapping file to use in place of the ``code_map_csv`` table.
+    """
     as_of = temporal.resolve_as_of(spark, as_of)
-    merged = _convert_tables(spark, root, config.EXAM_MAP, None, as_of, days, recode_values=False)
+    merged = _convert_tables(spark, root, config.EXAM_MAP, None, as_of, days, recode_values=False, crosswalk=crosswalk)
     return merged.select(
         "mrn", "csn", "result_datetime",
         pivot_column(F.col("epic_exam_area"), F.col("epic_data_element"), F.col("epic_cui"))
@@ -349,25 +356,46 @@ def _rules(kind: str):
     return rc.exam_rules() if kind == "exam" else rc.prescription_rules()
 
 
-def conversion_run(spark: SparkSession, root: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+def conversion_run(spark: SparkSession, root: str, as_of=None, out_dir: str | None = None,
+                   crosswalk_dir: str | None = None) -> DataFrame:
     """One scheduled run of the three conversions, written as one table tagged by ``source``.
 
-    Rejected crosswalk lines of the three files are written beside it.
-    Writing the same run time again replaces that run only.
+    The crosswalks come from the ``code_map_csv`` table or, if given, from the CSV files of
+    ``crosswalk_dir``. Their rejected records are written beside the table. Writing the same run
+    time again replaces that run only.
     """
     as_of = temporal.resolve_as_of(spark, as_of)
     out_dir = out_dir or new_run_dir(spark, "conversion-run")
-    t = Tables(spark, root)
+    paths = {file_name: crosswalk_dir and f"{crosswalk_dir}/{file_name}" for _, file_name, *_ in CONVERSIONS}
     parts = [
-        _convert_tables(spark, root, file_name, _rules(kind), as_of, days)
+        _convert_tables(spark, root, file_name, _rules(kind), as_of, days, crosswalk=paths[file_name])
         .select(F.lit(source).alias("source"), *OUTPUT_COLUMNS)
         for source, file_name, kind, days in CONVERSIONS
     ]
-    converted = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    rejects = cw.crosswalk_rejects(
-        t.code_map_csv.filter(F.col("file_name").isin(*[c[1] for c in CONVERSIONS]))
-    )
-    return write_conversion(spark, converted, rejects, out_dir, as_of)
+    lines = [crosswalk_lines(spark, root, name, path).select("file_name", "line_no", "line") for name, path in paths.items()]
+    rejects = cw.crosswalk_rejects(reduce(DataFrame.unionByName, lines))
+    return write_conversion(spark, reduce(DataFrame.unionByName, parts), rejects, out_dir, as_of)
+
+
+def crosswalk_change_preview(spark: SparkSession, root: str, path: str, as_of=None) -> DataFrame:
+    """What the exam conversion would give with the revised crosswalk file at ``path``.
+
+    One row per key whose merged value would be 'added', 'removed' or 'changed'. Each line of the
+    file is one record; malformed ones are written to the shared folder, not used.
+    """
+    as_of = temporal.resolve_as_of(spark, as_of)
+    lines = staged(crosswalk_lines(spark, root, config.EXAM_MAP, path, quoted_breaks=False), "revised-crosswalk")
+    cw.crosswalk_rejects(lines, config.EXAM_MAP).write.parquet(f"{new_run_dir(spark, 'revised-crosswalk-rejects')}")
+    t = Tables(spark, root)
+    revised = convert_frames(t.clinical_event, t.person, t.person_alias, t.encntr_alias, lines, config.EXAM_MAP,
+                             rc.exam_rules(), as_of, config.EXAM_DAYS)
+    both = exam_conversion(spark, root, as_of).withColumn("new", F.lit(False)).unionByName(revised.withColumn("new", F.lit(True)))
+    # Merged values are never NULL, so NULL stands for an absent key. Grouping takes NULL parts of a key as equal.
+    value = {side: F.max(F.when(F.col("new") == side, F.col("epic_data_val"))) for side in (False, True)}
+    found = both.groupBy(*OUTPUT_KEYS).agg(value[False].alias("old_val"), value[True].alias("new_val"))
+    change = F.when(F.col("old_val").isNull(), "added").when(F.col("new_val").isNull(), "removed").otherwise("changed")
+    differing = found.filter(~F.col("old_val").eqNullSafe(F.col("new_val")))
+    return differing.select(*OUTPUT_KEYS, change.alias("change"), "old_val", "new_val")
 
 
 # ------------------------------------------------------------------- audit

@@ -2,7 +2,8 @@
 
 Only the pivot names (bounded by the crosswalk's target elements) reach the
 driver: they become the column list of one ``groupBy().pivot()``, which is a
-single shuffle of the long rows.  The long rows are written once and read for
+single shuffle of the long rows.  ``crosswalk`` names a mapping file to use
+in place of the ``code_map_csv`` table.  The long rows are written once and read for
 each step, so the conversion behind them runs once.
 """
 
@@ -24,24 +25,24 @@ from chartwise.session import new_run_dir, staged
 from chartwise.sources.files import read_csv_strings, write_csv
 
 
-def _long(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return convert_exam_long(spark, root, as_of)
+def _long(spark: SparkSession, root: str, as_of=None, crosswalk: str | None = None) -> DataFrame:
+    return convert_exam_long(spark, root, as_of, crosswalk=crosswalk)
 
 
-def convert_exam_wide_cells(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def convert_exam_wide_cells(spark: SparkSession, root: str, as_of=None, crosswalk: str | None = None) -> DataFrame:
     """The full wide-pivot cell grid in long form; blanks are ''."""
-    long = staged(_long(spark, root, as_of), "exam-long")
+    long = staged(_long(spark, root, as_of, crosswalk), "exam-long")
     return cell_grid(long, PIVOT_KEYS, "pivot_column", "epic_data_val")
 
 
-def pivot_name_order(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def pivot_name_order(spark: SparkSession, root: str, as_of=None, crosswalk: str | None = None) -> DataFrame:
     """Pivot names ranked by first appearance in time (the wide output's column order)."""
-    return first_seen_order(_long(spark, root, as_of), "pivot_column", "result_datetime")
+    return first_seen_order(_long(spark, root, as_of, crosswalk), "pivot_column", "result_datetime")
 
 
-def pivot_name_list(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def pivot_name_list(spark: SparkSession, root: str, as_of=None, crosswalk: str | None = None) -> DataFrame:
     """One row: the sorted distinct quoted pivot names, ready to paste, and their count."""
-    names = _long(spark, root, as_of).filter(F.col("pivot_column").isNotNull()).select(
+    names = _long(spark, root, as_of, crosswalk).filter(F.col("pivot_column").isNotNull()).select(
         "pivot_column"
     ).distinct().withColumn("_quoted", F.concat(F.lit("'"), F.col("pivot_column"), F.lit("'")))
     return names.agg(
@@ -57,27 +58,29 @@ def _ordered_names(long: DataFrame) -> list[str]:
     return sorted(names, key=lambda n: rank[n])
 
 
-def convert_exam_wide(spark: SparkSession, root: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+def convert_exam_wide(spark: SparkSession, root: str, as_of=None, out_dir: str | None = None,
+                      crosswalk: str | None = None) -> DataFrame:
     """Wide exam output (one row per patient, visit and time; one column per pivot name), written as CSV.
 
     Columns follow first appearance in time; blanks are ''.  The CSV goes to
     ``out_dir/wide_csv``.  Returns the wide DataFrame.
     """
     out_dir = out_dir or new_run_dir(spark, "exam-wide")
-    long = staged(_long(spark, root, as_of).filter(F.col("pivot_column").isNotNull()), "exam-long")
+    long = staged(_long(spark, root, as_of, crosswalk).filter(F.col("pivot_column").isNotNull()), "exam-long")
     names = _ordered_names(long)
     wide = pivot_wide(long, PIVOT_KEYS, "pivot_column", "epic_data_val", names)
     write_csv(wide, f"{out_dir}/wide_csv")
     return wide
 
 
-def convert_exam_wide_listed(spark: SparkSession, root: str, as_of=None, names=None) -> DataFrame:
+def convert_exam_wide_listed(spark: SparkSession, root: str, as_of=None, names=None,
+                             crosswalk: str | None = None) -> DataFrame:
     """Wide exam output on a caller-given list of pivot names (default: all names, sorted).
 
     Names that never occur give all-'' columns; rows whose name is not listed
     are ignored.
     """
-    long = _long(spark, root, as_of).filter(F.col("pivot_column").isNotNull())
+    long = _long(spark, root, as_of, crosswalk).filter(F.col("pivot_column").isNotNull())
     if names is None:
         names = discover_names(long, "pivot_column", PIVOT_KEYS)
     return pivot_wide(long, PIVOT_KEYS, "pivot_column", "epic_data_val", list(names))
@@ -86,13 +89,14 @@ def convert_exam_wide_listed(spark: SparkSession, root: str, as_of=None, names=N
 CSV_HEADER = ["MRN", "CSN", "RESULT_DATETIME", "PIVOT_COLUMN", "EPIC_DATA_VAL"]
 
 
-def pivot_csv_roundtrip(spark: SparkSession, root: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+def pivot_csv_roundtrip(spark: SparkSession, root: str, as_of=None, out_dir: str | None = None,
+                        crosswalk: str | None = None) -> DataFrame:
     """Long exam output -> header CSV -> strings -> wide pivot -> wide CSV.
 
     Returns the wide table read back from the written CSV (all strings).
     """
     out_dir = out_dir or new_run_dir(spark, "pivot-csv")
-    long = _long(spark, root, as_of).select(
+    long = _long(spark, root, as_of, crosswalk).select(
         *[F.col(c.lower()).cast("string").alias(c) for c in CSV_HEADER]
     )
     write_csv(long, f"{out_dir}/long_csv")

@@ -15,6 +15,8 @@ feed and a hot user costs one pre-aggregated row per task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,43 +49,44 @@ def _roles(personnel_role: DataFrame) -> DataFrame:
     )
 
 
-def _linked_accounts(prsnl: DataFrame, personnel_alias: DataFrame, personnel: DataFrame,
-                     personnel_role: DataFrame, issuer: str) -> DataFrame:
-    linked = link_identities(prsnl, personnel_alias, context=config.USERNAME_CONTEXT, issuer=issuer)
-    return (
-        linked.join(personnel.select("personnel_id", "delete_ind"), "personnel_id", "inner")
-        .join(_roles(personnel_role), "personnel_id", "inner")
-    )
-
-
 def _role_order() -> list:
     return [
         F.col("role_rpt_version").desc_nulls_last(),
         F.col("role_rpt_extract_dttm").desc_nulls_last(),
         F.col("role_id").asc_nulls_last(),
         F.col("role_name").asc_nulls_last(),
+        F.col("role_rpt_ssid").asc_nulls_last(),
+        F.col("role_rpt_last_processed_dttm").asc_nulls_last(),
     ]
 
 
+def _accounts_with_latest_role(prsnl: DataFrame, personnel_alias: DataFrame, personnel: DataFrame,
+                               personnel_role: DataFrame, issuer: str) -> DataFrame:
+    """One row per linked account: its first linked person and its latest role.
+
+    Each side is reduced to one row per account before they meet, so no account multiplies its
+    role versions by its links or profiles. Accounts without a role drop.
+    """
+    linked = latest_per_key(
+        link_identities(prsnl, personnel_alias, context=config.USERNAME_CONTEXT, issuer=issuer),
+        ["personnel_id"], [F.col("person_id").asc_nulls_last()])
+    roles = latest_per_key(_roles(personnel_role), ["personnel_id"], _role_order())
+    return linked.join(personnel.select("personnel_id", "delete_ind"), "personnel_id").join(roles, "personnel_id")
+
+
 def staff_latest_profile_frames(prsnl: DataFrame, personnel_alias: DataFrame, personnel: DataFrame,
                                 personnel_role: DataFrame, connect_profile: DataFrame,
                                 issuer: str = config.CLINICAL_ISSUER) -> DataFrame:
     """One row per linked account: latest role, then latest messaging profile."""
-    profiles = connect_profile.select(
-        "personnel_id", "ccmp_id", "extension", "directory_entry_id",
-        F.col("rpt_version").alias("profile_rpt_version"),
-    )
-    joined = _linked_accounts(prsnl, personnel_alias, personnel, personnel_role, issuer).join(
-        profiles, "personnel_id", "left"
-    )
-    order = _role_order() + [
-        F.col("profile_rpt_version").desc_nulls_last(),
-        F.col("ccmp_id").asc_nulls_last(),
-        F.col("extension").asc_nulls_last(),
-        F.col("person_id").asc_nulls_last(),
-        F.col("directory_entry_id").asc_nulls_last(),
-    ]
-    return latest_per_key(joined, ["personnel_id"], order).select(*LATEST_COLUMNS)
+    profiles = latest_per_key(
+        connect_profile.select(
+            "personnel_id", "ccmp_id", "extension", "directory_entry_id",
+            F.col("rpt_version").alias("profile_rpt_version")),
+        ["personnel_id"],
+        [F.col("profile_rpt_version").desc_nulls_last(),
+         *[F.col(c).asc_nulls_last() for c in ("ccmp_id", "extension", "directory_entry_id")]])
+    accounts = _accounts_with_latest_role(prsnl, personnel_alias, personnel, personnel_role, issuer)
+    return accounts.join(profiles, "personnel_id", "left").select(*LATEST_COLUMNS)
 
 
 def _latest(spark: SparkSession, root: str, issuer: str = config.CLINICAL_ISSUER) -> DataFrame:
@@ -101,13 +104,7 @@ def staff_current_role(spark: SparkSession, root: str, issuer: str = config.CLIN
                        username: str | None = None) -> DataFrame:
     """Each linked staff member's clinical record, directory account and latest role."""
     t = Tables(spark, root)
-    joined = _linked_accounts(t.prsnl, t.personnel_alias, t.personnel, t.personnel_role, issuer)
-    order = _role_order() + [
-        F.col("person_id").asc_nulls_last(),
-        F.col("role_rpt_ssid").asc_nulls_last(),
-        F.col("role_rpt_last_processed_dttm").asc_nulls_last(),
-    ]
-    latest = latest_per_key(joined, ["personnel_id"], order)
+    latest = _accounts_with_latest_role(t.prsnl, t.personnel_alias, t.personnel, t.personnel_role, issuer)
     if username is not None:
         latest = latest.filter(F.col("username") == username)
     return latest.select(
@@ -143,9 +140,12 @@ def staff_idle(spark: SparkSession, root: str, as_of=None, months: int = config.
 
 def staff_never_active(spark: SparkSession, root: str, as_of=None, months: int = config.IDLE_MONTHS,
                        role_prefix: str = config.ROLE_PREFIX,
-                       limit: int = config.NEVER_ACTIVE_LIMIT,
+                       limit: int | None = config.NEVER_ACTIVE_LIMIT,
                        issuer: str = config.CLINICAL_ISSUER) -> DataFrame:
-    """Long-standing active accounts in a role family with profile and extension but no session ever."""
+    """Long-standing active accounts in a role family with profile and extension but no session ever.
+
+    The first ``limit`` by name; all of them if it is None.
+    """
     as_of = temporal.resolve_as_of(spark, as_of)
     t = Tables(spark, root)
     cutoff = temporal.months_before(as_of, months)
@@ -158,11 +158,9 @@ def staff_never_active(spark: SparkSession, root: str, as_of=None, months: int =
     )
     keys = ["name_full_formatted", "username", "role_name", "ccmp_id", "extension"]
     never = anti_join(cand, _users_since(t.connect_session, None), "ccmp_id").select(*keys).distinct()
-    return (
-        never.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
-        .limit(limit)
-        .select(*keys, F.lit(0).cast("bigint").alias("session_number"))
-    )
+    if limit is not None:
+        never = never.orderBy(*[F.col(k).asc_nulls_last() for k in keys]).limit(limit)
+    return never.select(*keys, F.lit(0).cast("bigint").alias("session_number"))
 
 
 def staff_extensions(spark: SparkSession, root: str, prefix: str = config.EXTENSION_PREFIX,
@@ -235,10 +233,10 @@ def _sessions_per_user(sessions: DataFrame) -> DataFrame:
     )
 
 
-def staff_last_session(spark: SparkSession, root: str) -> DataFrame:
+def staff_last_session(spark: SparkSession, root: str, issuer: str = config.CLINICAL_ISSUER) -> DataFrame:
     """Every linked account with a messaging profile: latest session start and distinct sessions."""
     t = Tables(spark, root)
-    staff = _latest(spark, root).filter(F.col("ccmp_id").isNotNull())
+    staff = _latest(spark, root, issuer).filter(F.col("ccmp_id").isNotNull())
     per_user = _sessions_per_user(t.connect_session)
     return staff.join(per_user, "ccmp_id", "left").select(
         "personnel_id", "username", "ccmp_id",
@@ -247,7 +245,7 @@ def staff_last_session(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def session_activity_by_role(spark: SparkSession, root: str) -> DataFrame:
+def session_activity_by_role(spark: SparkSession, root: str, issuer: str = config.CLINICAL_ISSUER) -> DataFrame:
     """Monthly sessions and distinct active users per current staff role.
 
     Sessions are first reduced to distinct counts per (user, month); a
@@ -260,7 +258,7 @@ def session_activity_by_role(spark: SparkSession, root: str) -> DataFrame:
         .groupBy(F.col("user_id").alias("ccmp_id"), month_start("create_dttm").alias("month"))
         .agg(F.count_distinct("session_id").alias("n"))
     )
-    staff = _latest(spark, root).filter(F.col("ccmp_id").isNotNull()).select(
+    staff = _latest(spark, root, issuer).filter(F.col("ccmp_id").isNotNull()).select(
         "ccmp_id", "role_name", "personnel_id"
     )
     joined = per_user_month.join(staff, "ccmp_id", "inner")
@@ -276,14 +274,15 @@ def session_activity_by_role(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def staff_idle_by_role(spark: SparkSession, root: str, as_of=None, months: int = config.IDLE_MONTHS) -> DataFrame:
+def staff_idle_by_role(spark: SparkSession, root: str, as_of=None, months: int = config.IDLE_MONTHS,
+                       issuer: str = config.CLINICAL_ISSUER) -> DataFrame:
     """Per current role: active linked accounts and those without a session in ``months`` months."""
     as_of = temporal.resolve_as_of(spark, as_of)
     t = Tables(spark, root)
     recent = _users_since(t.connect_session, temporal.months_before(as_of, months)).withColumn(
         "_recent", F.lit(True)
     )
-    active = _latest(spark, root).filter(F.col("active_ind") == 1)
+    active = _latest(spark, root, issuer).filter(F.col("active_ind") == 1)
     flagged = active.join(recent, "ccmp_id", "left")
     return flagged.groupBy("role_name").agg(
         F.count(F.lit(1)).alias("n_active"),
@@ -318,15 +317,21 @@ def username_link_audit(spark: SparkSession, root: str, issuer: str = config.CLI
     )
 
 
-def extension_audit(spark: SparkSession, root: str, prefix: str = config.EXTENSION_PREFIX) -> DataFrame:
-    """Active linked staff with a profile whose extension is missing, not ten digits, or lacks the prefix."""
-    rows = _latest(spark, root).filter((F.col("active_ind") == 1) & F.col("ccmp_id").isNotNull())
+def _extension_fault(prefix: str):
+    """What is wrong with ``extension``, or NULL."""
     ext = F.col("extension")
-    reason = (
+    return (
         F.when(ext.isNull(), F.lit("missing"))
         .when(~ext.rlike(r"^[0-9]{10}\z"), F.lit("not_10_digits"))
         .when(~ext.startswith(prefix), F.lit("wrong_prefix"))
     )
+
+
+def extension_audit(spark: SparkSession, root: str, prefix: str = config.EXTENSION_PREFIX,
+                    issuer: str = config.CLINICAL_ISSUER) -> DataFrame:
+    """Active linked staff with a profile whose extension is missing, not ten digits, or lacks the prefix."""
+    rows = _latest(spark, root, issuer).filter((F.col("active_ind") == 1) & F.col("ccmp_id").isNotNull())
+    reason = _extension_fault(prefix)
     return rows.select("personnel_id", "username", "role_name", "extension", reason.alias("reason")).filter(
         F.col("reason").isNotNull()
     )
@@ -385,13 +390,13 @@ def assignments_in_effect(spark: SparkSession, root: str, as_of=None) -> DataFra
     return rows.filter((F.col("assignment_start_dttm") < at) & (end.isNull() | (end > at)))
 
 
-def on_duty_contacts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def on_duty_contacts(spark: SparkSession, root: str, as_of=None, issuer: str = config.CLINICAL_ISSUER) -> DataFrame:
     """Who holds each care position at ``as_of``, with role, messaging profile and extension.
 
     One row per assignment in effect; the contact columns are NULL for holders that no
     clinical-system username links to.
     """
-    contacts = _latest(spark, root).select(
+    contacts = _latest(spark, root, issuer).select(
         "personnel_id", "name_full_formatted", "role_name", "ccmp_id", "extension")
     return assignments_in_effect(spark, root, as_of).join(contacts, "personnel_id", "left").select(
         "care_position_profile_id", "care_position_name", "personnel_id", "assignment_start_dttm",
@@ -456,15 +461,67 @@ def session_user_mismatch(spark: SparkSession, root: str) -> DataFrame:
     ).select("s.*")
 
 
-def staff_without_profile(spark: SparkSession, root: str) -> DataFrame:
+def staff_without_profile(spark: SparkSession, root: str, issuer: str = config.CLINICAL_ISSUER) -> DataFrame:
     """Active linked staff whose account has no messaging profile row."""
     t = Tables(spark, root)
-    rows = _latest(spark, root).filter(F.col("active_ind") == 1)
+    rows = _latest(spark, root, issuer).filter(F.col("active_ind") == 1)
     return anti_join(rows, t.connect_profile.select("personnel_id"), "personnel_id").select(
         "personnel_id", "name_full_formatted", "username", "role_name", "active_status_dt_tm"
     )
 
 
+def staff_access_review(spark: SparkSession, root: str, as_of=None, issuer: str = config.DIRECTORY_ISSUER,
+                        months: int = config.IDLE_MONTHS, prefix: str = config.EXTENSION_PREFIX) -> DataFrame:
+    """Every account linked through ``issuer`` with what a reviewer of access rights needs to see.
+
+    Role, messaging profile, what is wrong with the phone extension, session count and latest session,
+    whether the account was ``idle`` for ``months`` months, and the care positions it holds open.
+    Inactive and deleted accounts are included.
+    """
+    as_of = temporal.resolve_as_of(spark, as_of)
+    t = Tables(spark, root)
+    cutoff = ts_lit(temporal.months_before(as_of, months))
+    with_profile = t.connect_profile.select("personnel_id").distinct().withColumn("has_profile", F.lit(True))
+    rows = (
+        _latest(spark, root, issuer)
+        .join(with_profile, "personnel_id", "left")
+        .join(_sessions_per_user(t.connect_session), "ccmp_id", "left")
+        .join(staff_open_positions(spark, root, as_of), "personnel_id", "left")
+    )
+    return rows.select(
+        "personnel_id", "name_full_formatted", "username", "active_ind", "delete_ind", "role_name", "ccmp_id", "extension",
+        F.coalesce("has_profile", F.lit(False)).alias("has_profile"),
+        F.when(F.col("ccmp_id").isNotNull(), _extension_fault(prefix)).alias("extension_fault"),
+        F.coalesce("n_sessions", F.lit(0)).cast("bigint").alias("n_sessions"), "last_session_dttm",
+        (F.col("last_session_dttm").isNull() | (F.col("last_session_dttm") <= cutoff)).alias("idle"),
+        F.coalesce("positions", F.lit("")).alias("positions"), F.coalesce("n_open", F.lit(0)).cast("bigint").alias("n_open"),
+    )
+
+
+def staff_issuer_differences(spark: SparkSession, root: str, as_of=None,
+                             issuers: tuple[str, str] = (config.CLINICAL_ISSUER, config.DIRECTORY_ISSUER)) -> DataFrame:
+    """Rows of the idle, never-active and extension reports that only one of two alias issuers yields."""
+    columns = ["personnel_id", "name_full_formatted", "username", "role_name", "ccmp_id", "extension"]
+
+    def reports(issuer: str) -> DataFrame:
+        made = {
+            "staff_idle": staff_idle(spark, root, as_of, issuer=issuer),
+            "staff_never_active": staff_never_active(spark, root, as_of, limit=None, issuer=issuer),
+            "staff_extensions": staff_extensions(spark, root, issuer=issuer),
+        }
+        rows = [
+            found.select(F.lit(name).alias("report"), *[
+                (F.col(c) if c in found.columns else F.lit(None).cast("string")).alias(c) for c in columns])
+            for name, found in made.items()]
+        return reduce(DataFrame.unionByName, rows).withColumn("issuer", F.lit(issuer))
+
+    if issuers[0] == issuers[1]:
+        return reports(issuers[0]).filter(F.lit(False)).select("report", "issuer", *columns)
+    both = reports(issuers[0]).unionByName(reports(issuers[1]))
+    found = both.groupBy("report", *columns).agg(F.min("issuer").alias("issuer"), F.max("issuer").alias("_other"))
+    return found.filter(F.col("issuer") == F.col("_other")).select("report", "issuer", *columns)
+
+
 def staff_role_history(spark: SparkSession, root: str) -> DataFrame:
     """Per account: role changes in version order as one text, first extract and current role."""
     rows = Tables(spark, root).personnel_role.distinct()

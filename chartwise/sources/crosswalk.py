@@ -10,16 +10,18 @@ field, a doubled quote inside quotes being one quote and commas inside
 quotes belonging to the field; no other escape; spaces kept.  Fields that
 are empty or exactly ``NULL``, ``null`` or ``\\N`` become NULL.
 
-Parsing is a column expression over the raw lines (one regular expression
-per line), so a file of any size is split across tasks; the line numbers
-come with the lines.
+Parsing is a column expression over the records (one regular expression
+each), so a file of any size is split across tasks; the line numbers come
+with the records.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartwise.sources.records import read_records, split_fields
+
 # Positional columns of a crosswalk line and their maximum lengths.
 CROSSWALK_FIELDS = (
     ("cerner_form", 40),
@@ -36,33 +38,12 @@ CROSSWALK_FIELDS = (
 # Tokens read as NULL.
 NULL_TOKENS = ("", "NULL", "null", "\\N")
 
-# One field, preceded by the comma that opens it: a quoted field (doubled
-# quotes allowed inside) that ends at a comma or the line's end, or a run of
-# non-comma characters.  Possessive repeats keep long fields off the stack.  The line is
-# prefixed with a comma so that every field, even an empty first one, is a
-# non-empty match.
-FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
-
 # A whole number, optionally written with a zero fraction such as 7.00.
 WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0*)?\z"
 
 GOOD_COLUMNS = ["line_no"] + [name for name, _ in CROSSWALK_FIELDS] + ["event_code"]
 
 
-def _unquote(x: Column) -> Column:
-    inner = F.substring(x, F.lit(2), F.length(x) - 2)
-    return F.when(
-        (F.length(x) >= 2) & x.startswith(F.lit('"')) & x.endswith(F.lit('"')),
-        F.replace(inner, F.lit('""'), F.lit('"')),
-    ).otherwise(x)
-
-
-def split_fields(line: Column) -> Column:
-    """Array of unquoted field texts of one CSV line."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, _unquote)
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse raw lines (``file_name``, ``line_no``, ``line``) of one or more files.
 
@@ -121,26 +102,14 @@ def usable_mappings(good: DataFrame) -> DataFrame:
     return good.filter(F.col("event_code").isNotNull() & F.col("epic_data_element").isNotNull())
 
 
-def lines_from_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Raw lines of crosswalk files on storage: ``file_name``, 1-based ``line_no``, ``line``.
+def lines_from_files(spark: SparkSession, paths: list[str] | str, quoted_breaks: bool = True) -> DataFrame:
+    """Records of crosswalk files on storage: ``file_name``, ``line_no`` of the first line, ``line``.
 
-    Each file is read whole (crosswalks are small hand-kept files) and split
-    on newlines, so line numbers are exact.
+    A line break inside a quoted field belongs to the field. With ``quoted_breaks`` off, each line
+    is a record of its own, so a field that was broken in two is rejected.
     """
-    if isinstance(paths, str):
-        paths = [paths]
-    whole = spark.read.text(paths, wholetext=True).withColumn("_path", F.input_file_name())
-    exploded = whole.select(
-        F.regexp_extract("_path", r"([^/]+)$", 1).alias("file_name"),
-        F.posexplode(F.split(F.regexp_replace("value", "\r\n", "\n"), "\n")).alias("pos", "line"),
-        F.size(F.split(F.regexp_replace("value", "\r\n", "\n"), "\n")).alias("_n"),
-        F.col("value").endswith("\n").alias("_trailing"),
-    )
-    # A final newline ends the last line; it does not start an empty one.
-    kept = exploded.filter(~(F.col("_trailing") & (F.col("pos") == F.col("_n") - 1)))
-    return kept.select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
-    )
+    records = read_records(spark, paths, quoted_breaks)
+    return records.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"), "line_no", "line")
 
 
 # Reference SQL (DuckDB) for the loader, over a ``code_map_csv`` view of raw

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartwise.sources.records import read_records, split_fields
+
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as header CSV: values kept exactly (no trimming), '' for empty, quotes doubled."""
@@ -22,13 +24,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """Read header CSV with names from the header and every value as a string ('' for empty)."""
-    df = (
-        spark.read.option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("inferSchema", False)
-        .csv(path)
-    )
-    return df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
+    """Read header CSV with names from the header and every value as a string ('' for empty).
+
+    Every file begins with the header. A large file is read by several tasks, also if quoted
+    values hold line breaks. Blank lines are no rows.
+    """
+    header = spark.read.option("header", True).option("quote", '"').option("escape", '"').option("multiLine", True)
+    names = header.csv(path).columns
+    records = read_records(spark, path).filter((F.col("line_no") > 1) & (F.col("line") != ""))
+    fields = records.select(split_fields(F.col("line")).alias("fields"))
+    return fields.select(*[F.coalesce(F.get("fields", F.lit(i)), F.lit("")).alias(name) for i, name in enumerate(names)])
