@@ -10,7 +10,7 @@ short and a lost executor costs one round, not the whole chain.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartwise.session import staged
@@ -18,7 +18,7 @@ from chartwise.session import staged
 
 def flatten_three_levels(
     top: DataFrame, middle: DataFrame, bottom: DataFrame,
-    id_col: str = "event_id", parent_col: str = "parent_event_id",
+    id_col: str = "event_id", parent_col: str = "parent_event_id", chosen: Column | None = None,
 ) -> DataFrame:
     """Join top -> middle -> bottom rows through parent links.
 
@@ -26,6 +26,11 @@ def flatten_three_levels(
     ``t_``, ``m_`` and ``b_`` (for example ``t_event_id``).  A middle row may
     not be its own top (the ids must differ); NULL ids match nothing.  Every
     matching triple is one output row.
+
+    The upper two levels are written first, so Spark knows how few middle rows are left before it reads
+    the bottom level: it sends them to the bottom rows if they are small, and otherwise drops bottom rows
+    by a Bloom filter of their parents before any shuffle. It only builds that filter from rows under a
+    condition, so ``chosen`` repeats the one that selected the top rows.
     """
     tm = top.join(
         middle,
@@ -33,6 +38,9 @@ def flatten_three_levels(
         & (F.col(f"m_{id_col}") != F.col(f"t_{id_col}")),
         "inner",
     )
+    tm = staged(tm, "upper-levels")
+    if chosen is not None:
+        tm = tm.filter(chosen)
     return tm.join(bottom, F.col(f"b_{parent_col}") == F.col(f"m_{id_col}"), "inner")
 
 

@@ -12,7 +12,8 @@ The chain, for one run time ``as_of`` and look-back ``days``:
 Scale notes.  The crosswalk is a hand-kept file: its event codes, form and
 section names filter the three event scans through semi-joins, so only mapped
 results reach the tree joins.  Forms carry the only time bound (the look-back), which
-reaches the Parquet scan as a range filter.  Patient joins run on
+reaches the Parquet scan as a range filter; the sections found under them are written down and then
+filter the results before these are shuffled.  Patient joins run on
 ``person_id``, which is skewed (one patient may hold a tenth of all rows):
 there is one such join, which adaptive execution can split.  The final merge is a hash
 aggregate with partial aggregation before the shuffle.
@@ -93,6 +94,7 @@ def flatten_event_tree_frames(
         "person_id",
         "encntr_id",
         F.col("event_title_text").alias("form_name"),
+        F.col("event_end_dt_tm").alias("form_time"),
     )
     sections = live.select(
         F.col("event_id").alias("m_event_id"),
@@ -117,7 +119,8 @@ def flatten_event_tree_frames(
         sections = semi_join(sections, section_names, "section_name")
     if visits is not None:
         forms = semi_join(forms, visits.select("encntr_id").distinct(), "encntr_id")
-    return flatten_three_levels(forms, sections, results).select(*FLAT_COLUMNS)
+    chosen = F.col("form_time") >= form_from
+    return flatten_three_levels(forms, sections, results, chosen=chosen).select(*FLAT_COLUMNS)
 
 
 def flatten_event_tree(spark: SparkSession, root: str, as_of=None, days: int = config.EXAM_DAYS) -> DataFrame:

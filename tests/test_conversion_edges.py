@@ -1,6 +1,7 @@
 """Conversion edge cases on hand-built tables (all rows made up for the tests)."""
 
 import datetime as dt
+import re
 
 from chartwise.plans import conversion
 from helpers import (
@@ -105,3 +106,21 @@ def test_tree_validity_and_look_back(spark, table_dir):
     values = sorted(r["result_val"] for r in flat)
     assert values == ["expired today still counts", "kept", "old result"]
     assert all(r["section_name"] == SECTION for r in flat)
+
+
+def test_results_are_filtered_before_their_shuffle(spark, data_dir, capsys):
+    """Where sections are too many to broadcast, a Bloom filter of them thins out the results of all years."""
+    want = sorted(map(str, conversion.flatten_event_tree(spark, f"{data_dir}/sf0.01").collect()))
+    # Between the sizes of the sections in the window and of all events.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "500k"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        flat = conversion.flatten_event_tree(spark, f"{data_dir}/sf0.01")
+        flat.explain()
+        assert re.search(r"might_contain\(.*xxhash64\(b?_?parent_event_id", capsys.readouterr().out)
+        assert sorted(map(str, flat.collect())) == want
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
