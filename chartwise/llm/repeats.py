@@ -19,13 +19,13 @@ range about once per task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -338,11 +338,8 @@ def removed_spans(runs: list[dict]) -> list[list[int]]:
     return spans
 
 
-@F.arrow_udf(T.StructType([
-    T.StructField("kept", T.BinaryType()), T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()),
-]))
-def without_runs(packed: pa.Array, runs: pa.Array) -> pa.Array:
-    """A text's bytes outside the runs of repeated strings, and how much is gone."""
+def remaining(packed: pa.Array, runs: pa.Array) -> tuple[list[bytes], pa.Array, pa.Array]:
+    """Every text's bytes outside its runs of repeated strings, how many bytes are gone and in how many spans."""
     kept, removed, spans = [], [], []
     for text, found in zip(unpacked(packed), runs):
         gone = removed_spans(found.as_py() or [])
@@ -350,13 +347,28 @@ def without_runs(packed: pa.Array, runs: pa.Array) -> pa.Array:
         kept.append(b"".join(text[a:b] for a, b in zip(starts, ends)))
         removed.append(len(text) - len(kept[-1]))
         spans.append(len(gone))
-    return pa.StructArray.from_arrays(
-        [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
-        ["kept", "n_removed", "n_spans"])
+    return kept, pa.array(removed, pa.int64()), pa.array(spans, pa.int64())
 
 
-def with_unrepeated(docs: DataFrame, name: str = "unrepeated") -> DataFrame:
-    """``docs`` with a struct in place of ``text``: ``kept`` bytes, ``n_removed`` bytes, ``n_spans``.
+@F.arrow_udf(T.StructType([
+    T.StructField("kept", T.BinaryType()), T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()),
+]))
+def without_runs(packed: pa.Array, runs: pa.Array) -> pa.Array:
+    kept, removed, spans = remaining(packed, runs)
+    return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), removed, spans], ["kept", "n_removed", "n_spans"])
+
+
+@F.arrow_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_removed", T.LongType())]))
+def text_without_runs(packed: pa.Array, runs: pa.Array) -> pa.Array:
+    """As text; characters that a cut went through are left out."""
+    kept, removed, _ = remaining(packed, runs)
+    return pa.StructArray.from_arrays([pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string()), removed], ["text", "n_removed"])
+
+
+def with_unrepeated(docs: DataFrame, name: str = "unrepeated", cut: Callable[..., Column] = without_runs) -> DataFrame:
+    """``docs`` with a struct in place of ``text``: what ``cut`` makes of it and its repeated runs.
+
+    By default, that is ``kept`` bytes, ``n_removed`` bytes and ``n_spans``.
 
     Null texts count as empty. Null ids count as the largest. Rows that repeat an id are one
     document: they are not compared with each other. Texts shorter than ``LENGTH`` bytes repeat
@@ -370,22 +382,18 @@ def with_unrepeated(docs: DataFrame, name: str = "unrepeated") -> DataFrame:
     runs = find_repeats(suffixes(packed.join(shared_leads(rows), "doc"), bounds), len(bounds) + 1)
     gathered = runs.groupBy("doc").agg(F.collect_list(F.struct("row", "first", "last")).alias("runs"))
     own = F.filter("runs", lambda run: run["row"] == F.col("row"))
-    return packed.join(gathered, "doc", "left").select("rest.*", without_runs("packed", own).alias(name))
-
-
-@F.arrow_udf(T.StringType())
-def whole_characters(column: pa.Array) -> pa.Array:
-    """Bytes as text; characters that a cut went through are left out."""
-    return pa.array([value.as_py().decode("utf-8", "ignore") for value in column], pa.string())
+    return packed.join(gathered, "doc", "left").select("rest.*", cut("packed", own).alias(name))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with the same columns and texts without repeated passages.
 
     Documents of which nothing but white space is left go, unless nothing was removed from them.
-    A column ``n_chars`` is counted anew.
+    A column ``n_chars`` is counted anew. Null texts become empty. Null ids count as the largest; rows
+    that repeat an id are one document. An empty table gives an empty result.
     """
-    trimmed = with_unrepeated(docs, "_left").withColumn("text", whole_characters("_left.kept"))
+    # Spark would run a deterministic function once more to filter by its result.
+    trimmed = with_unrepeated(docs, "_left", text_without_runs.asNondeterministic()).withColumn("text", F.col("_left.text"))
     left = trimmed.filter((F.col("_left.n_removed") == 0) | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
