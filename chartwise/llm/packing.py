@@ -22,8 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartwise.llm.texts import bound_batches
-from chartwise.llm.tokens import Encoder, tokenizer_path
+from chartwise.llm.texts import bound_batches, texts
+from chartwise.llm.tokens import plain_encoder, tokenizer_path
 from chartwise.session import staged
 from chartwise.sources.tables import read_table
 
@@ -42,12 +42,12 @@ def tokenised(docs: DataFrame, path: str) -> DataFrame:
     """Per row of ``docs``: token count, running CRC-32 at every grid point, distinct tokens, counts."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(path)
+        encode_whole = plain_encoder(path).encode_whole
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             sizes, sums, terms, counts = [], [], [], []
-            for block in encoder.encode(batch["text"]):
-                block += end
+            for text in texts(batch["text"]):
+                block = encode_whole(text) + end
                 sizes.append(len(block) // 4)
                 crc, running = 0, [0]
                 for at in range(0, len(block), 4 * GRID):
@@ -56,7 +56,7 @@ def tokenised(docs: DataFrame, path: str) -> DataFrame:
                 sums.append(np.array(running, "<u4").tobytes())
                 ids, times = np.unique(np.frombuffer(block, "<u4"), return_counts=True)
                 terms.append(ids.astype("<u4").tobytes())
-                counts.append(np.minimum(times, 255).astype("u1").tobytes())
+                counts.append(times.astype("<u4").tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), *(pa.array(x, pa.binary()) for x in (sums, terms, counts))],
                 ["doc_id", "n_tokens", "sums", "terms", "counts"])
@@ -113,7 +113,7 @@ class Index:
         self.ends = np.cumsum(sizes)
         self.terms = np.concatenate(terms)
         docs = np.repeat(np.arange(len(rows)), sizes)
-        times = np.frombuffer(b"".join(r["counts"] for r in rows), "u1").astype(float)
+        times = np.frombuffer(b"".join(r["counts"] for r in rows), "<u4").astype(float)
         length = np.repeat([r["n_tokens"] for r in rows], sizes)
         self.weights = idf[self.terms] * times * (K1 + 1) / (times + K1 * (1 - B + B * length / mean))
         order = np.argsort(self.terms, kind="stable")

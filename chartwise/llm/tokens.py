@@ -13,6 +13,7 @@ import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -79,6 +80,11 @@ class Encoder:
         self.lexicon = Transducer(lexicon) if lexicon else None
         self.memo: dict[str, bytes] = {"": b"", **self.added}
 
+    def encode_whole(self, text: str) -> bytes:
+        """The ids of one text, merged without remembering its words."""
+        parts = self.special.split(text) if self.special else [text]
+        return b"".join(self.added[p] if i % 2 else array("I", self.merge(p)).tobytes() for i, p in enumerate(parts))
+
     def split(self, text: str) -> list[str]:
         if self.special and self.special.search(text):
             parts = self.special.split(text)
@@ -112,6 +118,12 @@ class Encoder:
                 block, size = [], 0
 
 
+@lru_cache(maxsize=1)
+def plain_encoder(path: str) -> Encoder:
+    """The encoder of a tokenizer file; a worker loads it once for all its tasks."""
+    return Encoder(path)
+
+
 def decode(ids: list[int], pieces: list[bytes]) -> str:
     """The text of ``ids``, given the bytes of every id."""
     return b"".join(map(pieces.__getitem__, ids)).decode("utf-8", "replace")
