@@ -43,7 +43,7 @@ LOOKALIKES = {
 }
 FULL_WIDTH = {chr(0xFF41 + i): chr(97 + i) for i in range(26)}
 BREAKS = dict.fromkeys("\t\n\x0b\x0c\r.,;:!?\"'()[]{}<>|/\\-_*#%&+=~^`«»“”‘’…–—¡¿", " ")
-INVISIBLE = dict.fromkeys("­​‌‍⁠﻿")
+INVISIBLE = dict.fromkeys("\xad\u200b\u200c\u200d\u2060\ufeff")
 FOLDED = str.maketrans({**LOOKALIKES, **FULL_WIDTH, **BREAKS, **INVISIBLE})
 
 
