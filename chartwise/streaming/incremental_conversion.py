@@ -15,19 +15,24 @@ Each micro-batch:
    dropped.
 
 The target after the last batch equals the batch conversion over all rows
-received.  A replayed batch overwrites its own epoch of the store and
+received.  What a row converts to depends on the run time, so a call with
+another ``as_of`` first builds a new target from the event store.  A replayed batch overwrites its own epoch of the store and
 recomputes the same groups, so restarts neither lose nor repeat input; the
 streaming checkpoint records which files were taken.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwise import config
 from chartwise.functions import recode as rc
 from chartwise.functions import temporal
+from chartwise.functions.temporal import fmt
 from chartwise.plans.conversion import OUTPUT_COLUMNS, convert_frames, live_csns
 from chartwise.session import new_run_dir
 from chartwise.sources import crosswalk as cw
@@ -35,10 +40,27 @@ from chartwise.sources.tables import Tables
 from chartwise.streaming.feeds import bucket_of, overwrite_partitions, path_exists, run_feed
 
 
+OUTPUT_TYPES = [
+    ("mrn", "string"), ("csn", "string"), ("result_datetime", "timestamp_ntz"),
+    ("epic_exam_area", "string"), ("epic_data_element", "string"), ("epic_cui", "string"),
+    ("epic_data_val", "string"),
+]
+TARGET = ", ".join(f"{c} {t}" for c, t in OUTPUT_TYPES) + ", _marker boolean, bucket int"
+RUNS = "as_of string, target string, started bigint"
+
+
+def active_target(spark: SparkSession, work_dir: str, as_of) -> str | None:
+    """The folder of the last call's target, if that call had the same run time."""
+    if not path_exists(spark, f"{work_dir}/runs"):
+        return None
+    last = spark.read.schema(RUNS).parquet(f"{work_dir}/runs").orderBy(F.desc("started")).first()
+    return last["target"] if last and last["as_of"] == fmt(as_of) else None
+
+
 def maintain_exam_conversion(spark: SparkSession, feed_dir: str, root: str, as_of=None,
                              work_dir: str | None = None, n_buckets: int = 64,
                              max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Keep ``work_dir/target`` equal to the exam conversion of every event row received.
+    """Keep a table under ``work_dir`` equal to the exam conversion of every event row received.
 
     ``feed_dir`` receives clinical event files; person, alias and crosswalk
     tables are read from ``root``.  Rejected crosswalk lines are written to
@@ -46,7 +68,7 @@ def maintain_exam_conversion(spark: SparkSession, feed_dir: str, root: str, as_o
     """
     as_of = temporal.resolve_as_of(spark, as_of)
     work_dir = work_dir or new_run_dir(spark, "incremental-exam")
-    store, target = f"{work_dir}/events", f"{work_dir}/target"
+    store = f"{work_dir}/events"
     t = Tables(spark, root)
     lines = t.code_map_csv
     cw.crosswalk_rejects(lines, config.EXAM_MAP).write.mode("overwrite").parquet(
@@ -54,7 +76,24 @@ def maintain_exam_conversion(spark: SparkSession, feed_dir: str, root: str, as_o
     )
     csn_table = live_csns(t.encntr_alias, as_of).select("encntr_id", F.col("alias").alias("csn"))
 
+    def converted(events: DataFrame, visits: DataFrame | None = None) -> DataFrame:
+        rows = convert_frames(
+            events, t.person, t.person_alias, t.encntr_alias, lines, config.EXAM_MAP,
+            rc.exam_rules(), as_of, config.EXAM_DAYS, visits=visits)
+        return rows.withColumn("bucket", bucket_of("csn", n_buckets))
+
+    target = active_target(spark, work_dir, as_of)
+    if target is None:
+        target = f"{work_dir}/targets/{uuid.uuid4().hex}"
+        if path_exists(spark, store):
+            everything = converted(spark.read.parquet(store).drop("epoch")).withColumn("_marker", F.lit(False))
+            overwrite_partitions(everything, target, ["bucket"])
+        started = spark.createDataFrame([(fmt(as_of), target, time.time_ns())], RUNS)
+        started.write.mode("append").parquet(f"{work_dir}/runs")
+
     def process(batch: DataFrame, epoch: int) -> None:
+        if batch.isEmpty():
+            return
         overwrite_partitions(batch.withColumn("epoch", F.lit(epoch)), store, ["epoch"])
         events = spark.read.parquet(store).drop("epoch")
         new = spark.read.parquet(f"{store}/epoch={epoch}")
@@ -73,14 +112,11 @@ def maintain_exam_conversion(spark: SparkSession, feed_dir: str, root: str, as_o
         )
         csns = csn_table.join(visits, "encntr_id", "left_semi").select("csn").distinct()
         all_visits = csn_table.join(csns, "csn", "left_semi").select("encntr_id").distinct()
-        fresh = convert_frames(
-            events, t.person, t.person_alias, t.encntr_alias, lines, config.EXAM_MAP,
-            rc.exam_rules(), as_of, config.EXAM_DAYS, visits=all_visits,
-        ).join(csns, "csn", "left_semi").withColumn("bucket", bucket_of("csn", n_buckets))
+        fresh = converted(events, all_visits).join(csns, "csn", "left_semi")
         touched = csns.select(bucket_of("csn", n_buckets).alias("bucket")).distinct()
         merged = fresh
         if path_exists(spark, target):
-            old = spark.read.parquet(target).join(F.broadcast(touched), "bucket", "left_semi")
+            old = spark.read.schema(TARGET).parquet(target).join(F.broadcast(touched), "bucket", "left_semi")
             kept = old.filter(~F.col("_marker")).join(csns, "csn", "left_anti")
             merged = kept.select(*OUTPUT_COLUMNS, "bucket").unionByName(fresh.select(*OUTPUT_COLUMNS, "bucket"))
         # One marker row per touched bucket keeps a bucket whose groups all
@@ -96,11 +132,4 @@ def maintain_exam_conversion(spark: SparkSession, feed_dir: str, root: str, as_o
     run_feed(spark, feed_dir, f"{work_dir}/checkpoint", process, max_files_per_trigger)
     if not path_exists(spark, target):
         return spark.createDataFrame([], ", ".join(f"{c} {t_}" for c, t_ in OUTPUT_TYPES))
-    return spark.read.parquet(target).filter(~F.col("_marker")).select(*OUTPUT_COLUMNS)
-
-
-OUTPUT_TYPES = [
-    ("mrn", "string"), ("csn", "string"), ("result_datetime", "timestamp_ntz"),
-    ("epic_exam_area", "string"), ("epic_data_element", "string"), ("epic_cui", "string"),
-    ("epic_data_val", "string"),
-]
+    return spark.read.schema(TARGET).parquet(target).filter(~F.col("_marker")).select(*OUTPUT_COLUMNS)
