@@ -40,7 +40,7 @@ from chartwise.operators.merge import ordered_text
 from chartwise.session import new_run_dir, staged
 from chartwise.sources import crosswalk as cw
 from chartwise.sources.crosswalk import CROSSWALK_PARSE_SQL
-from chartwise.sources.tables import Tables
+from chartwise.sources.tables import Tables, table_path
 
 OUTPUT_KEYS = ["mrn", "csn", "result_datetime", "epic_exam_area", "epic_data_element", "epic_cui"]
 OUTPUT_COLUMNS = OUTPUT_KEYS + ["epic_data_val"]
@@ -52,6 +52,8 @@ MAPPING_COLUMNS = [
     "cerner_form", "cerner_section", "event_code", "epic_exam_area", "epic_data_element",
     "epic_cui", "epic_format",
 ]
+# Partition column that ``partition_events`` adds to the event table.
+EVENT_MONTH = "event_month"
 MERGE_ORDER = ["result_title ASC NULLS LAST", "epic_data_val ASC NULLS LAST"]
 
 
@@ -88,7 +90,10 @@ def flatten_event_tree_frames(
     """
     live = current_event_versions_frames(events, as_of)
     form_from = ts_lit(temporal.days_before(as_of, days))
-    forms = live.filter(F.col("event_end_dt_tm") >= form_from).select(
+    forms = live.filter(F.col("event_end_dt_tm") >= form_from)
+    if EVENT_MONTH in events.columns:  # the table is partitioned by it: skip the files of earlier months
+        forms = forms.filter(F.col(EVENT_MONTH) >= F.trunc(F.to_date(form_from), "month"))
+    forms = forms.select(
         F.col("event_id").alias("t_event_id"),
         F.col("parent_event_id").alias("t_parent_event_id"),
         "person_id",
@@ -123,6 +128,20 @@ def flatten_event_tree_frames(
     return flatten_three_levels(forms, sections, results, chosen=chosen).select(*FLAT_COLUMNS)
 
 
+def partition_events(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+    """Write the event table to ``out_root`` by month of ``event_end_dt_tm``, so that look-backs skip old files.
+
+    The conversions read it like the original. Rows without an end lie in a partition of their own,
+    which no look-back reads. Returns the written table.
+    """
+    months = Tables(spark, root).clinical_event.withColumn(EVENT_MONTH, temporal.month_start(F.col("event_end_dt_tm")))
+    path = table_path(out_root, "clinical_event")
+    # A month may hold any share of the rows; the second key spreads it over several tasks and files.
+    spread = F.pmod(F.xxhash64("event_id"), F.lit(8))
+    months.repartition(EVENT_MONTH, spread).write.partitionBy(EVENT_MONTH).parquet(path)
+    return spark.read.parquet(path)
+
+
 def flatten_event_tree(spark: SparkSession, root: str, as_of=None, days: int = config.EXAM_DAYS) -> DataFrame:
     """One row per current (form, section, result) triple with the form's patient and visit."""
     as_of = temporal.resolve_as_of(spark, as_of)
@@ -401,6 +420,64 @@ def crosswalk_change_preview(spark: SparkSession, root: str, path: str, as_of=No
     return differing.select(*OUTPUT_KEYS, change.alias("change"), "old_val", "new_val")
 
 
+# ------------------------------------------------- checks and uses of a run
+
+def conversion_lineage(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Every charted result and crosswalk line behind the converted values of the three conversions.
+
+    One row per item before merging: the key of the converted row it goes into, the result as
+    charted, the crosswalk's ``line_no`` and the recoded value, which may be NULL.
+    """
+    as_of = temporal.resolve_as_of(spark, as_of)
+    t = Tables(spark, root)
+    parts = []
+    for source, file_name, kind, days in CONVERSIONS:
+        good = cw.usable_mappings(cw.load_crosswalk(t.code_map_csv, file_name)).select(*MAPPING_COLUMNS, "line_no")
+        flat = flatten_event_tree_frames(t.clinical_event, as_of, days, mapping=good)
+        items = extract_patients(map_results(flat, good), t.person, t.person_alias, t.encntr_alias, as_of)
+        parts.append(items.select(
+            F.lit(source).alias("source"), *OUTPUT_KEYS, "event_id", "event_cd", "result_title", "result_val", "line_no",
+            rc.recode(_rules(kind)).alias("recoded_val")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def conversion_held_back(spark: SparkSession, root: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Rows of a conversion run whose target takes a 0-or-1 flag but whose value is neither.
+
+    The rows that pass are written to ``out_dir/passed``, the others to ``out_dir/held_back``.
+    """
+    out_dir = out_dir or new_run_dir(spark, "checked-run")
+    converted = conversion_run(spark, root, as_of)
+    target = ["epic_exam_area", "epic_data_element", "epic_cui"]
+    sources = F.create_map(*[F.lit(x) for source, file_name, *_ in CONVERSIONS for x in (file_name, source)])
+    flags = cw.usable_mappings(cw.load_crosswalk(Tables(spark, root).code_map_csv)).filter("epic_format = '0 or 1'").select(
+        sources[F.col("file_name")].alias("_source"), *[F.col(c).alias(f"_{c}") for c in target]).distinct()
+    same = (F.col("source") == F.col("_source")) & reduce(
+        lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in target])
+    checked = converted.join(flags, same, "left").withColumn(
+        "_held", F.col("_source").isNotNull() & ~F.col("epic_data_val").isin("0", "1"))
+    for name, rows in (("passed", checked.filter(~F.col("_held"))), ("held_back", checked.filter("_held"))):
+        rows.select(*converted.columns).write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+    return spark.read.schema(converted.schema).parquet(f"{out_dir}/held_back")
+
+
+def latest_patient_values(spark: SparkSession, root: str, as_of=None, days: int = config.FORMS_DAYS) -> DataFrame:
+    """The latest non-empty converted value of each target element per patient, and how many there were.
+
+    Values of the same time come from the visit with the smallest number.
+    """
+    as_of = temporal.resolve_as_of(spark, as_of)
+    parts = [
+        _convert_tables(spark, root, file_name, _rules(kind), as_of, days).withColumn("source", F.lit(source))
+        for source, file_name, kind, _ in CONVERSIONS]
+    rows = reduce(DataFrame.unionByName, parts).filter("epic_data_val <> ''")
+    # The earliest by time counted backwards is the latest; csn settles ties in code-point order.
+    order = F.struct((-F.unix_micros(F.col("result_datetime").cast("timestamp"))).alias("back"), "csn")
+    picked = F.min_by(F.struct("csn", "result_datetime", "epic_data_val"), order)
+    keys = ["source", "mrn", "epic_exam_area", "epic_data_element", "epic_cui"]
+    return rows.groupBy(*keys).agg(picked.alias("latest"), F.count("*").alias("n_values")).select(*keys, "latest.*", "n_values")
+
+
 # ------------------------------------------------------------------- audit
 
 AUDIT_STAGES = ("flattened", "unmapped", "mapped", "excluded_patient", "no_mrn", "no_csn",

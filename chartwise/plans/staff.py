@@ -9,7 +9,8 @@ Scale notes.  Staff, alias, role and profile tables are dimension-sized;
 the session feed is the fact table and is skewed per user.  Session
 questions are answered by first reducing sessions to one row per user (or
 per user and month) with partial aggregation before any shuffle, then
-joining that reduced set to the staff rows, so no join ever carries the raw
+joining that reduced set to the staff rows (or by reading a maintained table
+of daily counts, given as ``daily``), so no join ever carries the raw
 feed and a hot user costs one pre-aggregated row per task.
 """
 
@@ -114,8 +115,16 @@ def staff_current_role(spark: SparkSession, root: str, issuer: str = config.CLIN
     )
 
 
-def _users_since(sessions: DataFrame, since) -> DataFrame:
-    """Distinct user ids with a session started after ``since`` (None: any time)."""
+def _users_since(sessions: DataFrame, since, daily: DataFrame | None = None) -> DataFrame:
+    """Distinct user ids with a session started after ``since`` (None: any time).
+
+    ``daily`` is a table of counts per user and day, as ``streaming.session_counts`` maintains it. It
+    is partitioned by day, so only the files of the days since then are read.
+    """
+    if daily is not None:
+        if since is not None:
+            daily = daily.filter((F.col("day") >= F.to_date(ts_lit(since))) & (F.col("last_start") > ts_lit(since)))
+        return daily.select(F.col("user_id").alias("ccmp_id")).distinct()
     s = sessions.filter(F.col("user_id").isNotNull())
     if since is not None:
         s = s.filter(F.col("create_dttm") > ts_lit(since))
@@ -123,7 +132,8 @@ def _users_since(sessions: DataFrame, since) -> DataFrame:
 
 
 def staff_idle(spark: SparkSession, root: str, as_of=None, months: int = config.IDLE_MONTHS,
-               issuer: str = config.CLINICAL_ISSUER) -> DataFrame:
+               issuer: str = config.CLINICAL_ISSUER,
+               daily: DataFrame | None = None) -> DataFrame:
     """Names of linked staff with no messaging session in the last ``months`` months.
 
     Staff without a messaging profile have no sessions and are included.
@@ -131,7 +141,7 @@ def staff_idle(spark: SparkSession, root: str, as_of=None, months: int = config.
     """
     as_of = temporal.resolve_as_of(spark, as_of)
     t = Tables(spark, root)
-    recent = _users_since(t.connect_session, temporal.months_before(as_of, months))
+    recent = _users_since(t.connect_session, temporal.months_before(as_of, months), daily)
     idle = anti_join(_latest(spark, root, issuer), recent, "ccmp_id")
     return idle.select("name_full_formatted").distinct().select(
         "name_full_formatted", F.lit(0).cast("bigint").alias("session_number")
@@ -141,7 +151,8 @@ def staff_idle(spark: SparkSession, root: str, as_of=None, months: int = config.
 def staff_never_active(spark: SparkSession, root: str, as_of=None, months: int = config.IDLE_MONTHS,
                        role_prefix: str = config.ROLE_PREFIX,
                        limit: int | None = config.NEVER_ACTIVE_LIMIT,
-                       issuer: str = config.CLINICAL_ISSUER) -> DataFrame:
+                       issuer: str = config.CLINICAL_ISSUER,
+                       daily: DataFrame | None = None) -> DataFrame:
     """Long-standing active accounts in a role family with profile and extension but no session ever.
 
     The first ``limit`` by name; all of them if it is None.
@@ -157,7 +168,7 @@ def staff_never_active(spark: SparkSession, root: str, as_of=None, months: int =
         & F.col("role_name").startswith(role_prefix)
     )
     keys = ["name_full_formatted", "username", "role_name", "ccmp_id", "extension"]
-    never = anti_join(cand, _users_since(t.connect_session, None), "ccmp_id").select(*keys).distinct()
+    never = anti_join(cand, _users_since(t.connect_session, None, daily), "ccmp_id").select(*keys).distinct()
     if limit is not None:
         never = never.orderBy(*[F.col(k).asc_nulls_last() for k in keys]).limit(limit)
     return never.select(*keys, F.lit(0).cast("bigint").alias("session_number"))
@@ -225,19 +236,23 @@ def staff_open_positions(spark: SparkSession, root: str, as_of=None) -> DataFram
     )
 
 
-def _sessions_per_user(sessions: DataFrame) -> DataFrame:
+def _sessions_per_user(sessions: DataFrame, daily: DataFrame | None = None) -> DataFrame:
     """Distinct sessions and latest start per user id (re-delivered rows count once)."""
+    if daily is not None:
+        return daily.groupBy(F.col("user_id").alias("ccmp_id")).agg(
+            F.sum("n_sessions").alias("n_sessions"), F.max("last_start").alias("last_session_dttm"))
     return sessions.filter(F.col("user_id").isNotNull()).groupBy(F.col("user_id").alias("ccmp_id")).agg(
         F.count_distinct("session_id").alias("n_sessions"),
         F.max("create_dttm").alias("last_session_dttm"),
     )
 
 
-def staff_last_session(spark: SparkSession, root: str, issuer: str = config.CLINICAL_ISSUER) -> DataFrame:
+def staff_last_session(spark: SparkSession, root: str, issuer: str = config.CLINICAL_ISSUER,
+                       daily: DataFrame | None = None) -> DataFrame:
     """Every linked account with a messaging profile: latest session start and distinct sessions."""
     t = Tables(spark, root)
     staff = _latest(spark, root, issuer).filter(F.col("ccmp_id").isNotNull())
-    per_user = _sessions_per_user(t.connect_session)
+    per_user = _sessions_per_user(t.connect_session, daily)
     return staff.join(per_user, "ccmp_id", "left").select(
         "personnel_id", "username", "ccmp_id",
         F.coalesce(F.col("n_sessions"), F.lit(0)).cast("bigint").alias("n_sessions"),
@@ -275,11 +290,12 @@ def session_activity_by_role(spark: SparkSession, root: str, issuer: str = confi
 
 
 def staff_idle_by_role(spark: SparkSession, root: str, as_of=None, months: int = config.IDLE_MONTHS,
-                       issuer: str = config.CLINICAL_ISSUER) -> DataFrame:
+                       issuer: str = config.CLINICAL_ISSUER,
+                       daily: DataFrame | None = None) -> DataFrame:
     """Per current role: active linked accounts and those without a session in ``months`` months."""
     as_of = temporal.resolve_as_of(spark, as_of)
     t = Tables(spark, root)
-    recent = _users_since(t.connect_session, temporal.months_before(as_of, months)).withColumn(
+    recent = _users_since(t.connect_session, temporal.months_before(as_of, months), daily).withColumn(
         "_recent", F.lit(True)
     )
     active = _latest(spark, root, issuer).filter(F.col("active_ind") == 1)
@@ -471,7 +487,8 @@ def staff_without_profile(spark: SparkSession, root: str, issuer: str = config.C
 
 
 def staff_access_review(spark: SparkSession, root: str, as_of=None, issuer: str = config.DIRECTORY_ISSUER,
-                        months: int = config.IDLE_MONTHS, prefix: str = config.EXTENSION_PREFIX) -> DataFrame:
+                        months: int = config.IDLE_MONTHS, prefix: str = config.EXTENSION_PREFIX,
+                        daily: DataFrame | None = None) -> DataFrame:
     """Every account linked through ``issuer`` with what a reviewer of access rights needs to see.
 
     Role, messaging profile, what is wrong with the phone extension, session count and latest session,
@@ -485,7 +502,7 @@ def staff_access_review(spark: SparkSession, root: str, as_of=None, issuer: str
     rows = (
         _latest(spark, root, issuer)
         .join(with_profile, "personnel_id", "left")
-        .join(_sessions_per_user(t.connect_session), "ccmp_id", "left")
+        .join(_sessions_per_user(t.connect_session, daily), "ccmp_id", "left")
         .join(staff_open_positions(spark, root, as_of), "personnel_id", "left")
     )
     return rows.select(

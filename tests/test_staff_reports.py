@@ -3,6 +3,7 @@
 import pytest
 
 from chartwise.plans import staff
+from chartwise.streaming.session_counts import maintain_session_counts
 from helpers import AS_OF, ts, write
 
 LONG_AGO = ts("2020-01-01 00:00:00")
@@ -110,3 +111,11 @@ def test_issuer_differences(spark, root):
         ("staff_extensions", "EHR_MAIN", "Ames, Ann")}
     assert found("EHR_MAIN", "DIRECTORY") == found("DIRECTORY", "EHR_MAIN")
     assert found("DIRECTORY", "DIRECTORY") == []
+
+
+def test_reports_from_daily_counts(spark, root):
+    daily = maintain_session_counts(spark, f"{root}/connect_session.parquet")
+    reports = (staff.staff_idle, staff.staff_never_active, staff.staff_idle_by_role, staff.staff_access_review)
+    for report in (*reports, lambda s, r, _, daily=None: staff.staff_last_session(s, r, daily=daily)):
+        want = sorted(map(str, report(spark, root, AS_OF).collect()))
+        assert want and sorted(map(str, report(spark, root, AS_OF, daily=daily).collect())) == want
