@@ -71,7 +71,7 @@ def test_packing_places_every_token_once(docs, texts, tokenizer, no_docs):
 
 
 def test_neighbours_share_rare_tokens():
-    row = lambda ids: {"terms": np.array(ids, "<u4").tobytes(), "counts": bytes([1] * len(ids)), "n_tokens": 10}
+    row = lambda ids: {"terms": np.array(ids, "<u4").tobytes(), "counts": np.ones(len(ids), "<u4").tobytes(), "n_tokens": 10}
     idf = np.array([0.1, 5, 4, 3])
     index = packing.Index([row([0, 1]), row([0, 2]), row([0, 1, 2]), row([0])], idf, 10.0)
     assert index.neighbours(0, np.array([False, True, True, True])) == [2, 1, 3]
@@ -84,7 +84,7 @@ def test_short_neighbours_fill_a_window(own):
     rows = []
     for i in range(400):
         ids = np.array([i % 2, *range(2 + own * i, 2 + own * (i + 1))], "<u4")
-        rows.append({"terms": ids.tobytes(), "counts": bytes([1] * len(ids)), "n_tokens": 16})
+        rows.append({"terms": ids.tobytes(), "counts": np.ones(len(ids), "<u4").tobytes(), "n_tokens": 16})
     idf = np.array([1.0, 1.0, *[5.0] * 400 * own])
     window = next(packing.pack(rows, idf, 16.0))
     assert sum(n for *_, n in window) > packing.WINDOW - packing.GRID and all(i % 2 == 0 for i, _, _ in window)
