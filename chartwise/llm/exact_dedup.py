@@ -106,7 +106,10 @@ def chosen_rows(docs: DataFrame, mark: Column, winners: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with all columns, one row of each group of equal texts, also where ids repeat."""
+    """``docs`` with all columns, one row of each group of equal texts, also where ids repeat.
+
+    Null, empty and blank texts are one group; null ids come last. An empty table stays empty.
+    """
     winners = text_winners(docs.select("doc_id", "text")).withColumnRenamed("digest", "mark")
     return chosen_rows(docs, sha256(normalised(docs["text"])), winners)
 

@@ -173,7 +173,10 @@ def trusted_documents(labels: DataFrame, rows: int = TRUSTED_ROWS) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with their columns, that pass the length, repetition and ratio rules."""
+    """The rows of ``docs``, with their columns, that pass the length, repetition and ratio rules.
+
+    Null and empty texts have no words and go. Ids play no part, so repeated rows share a verdict.
+    """
     judged = with_verdicts(docs, trusted, "_verdict")
     return judged.filter(f"NOT _verdict.base_failed AND _verdict.ratio >= {MIN_RATIO}").drop("_verdict")
 
