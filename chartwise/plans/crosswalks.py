@@ -9,8 +9,11 @@ from chartwise import config
 from chartwise.functions import temporal
 from chartwise.operators.joins import anti_join
 from chartwise.plans.conversion import FLATTEN_CTE_SQL, flatten_event_tree_frames, usable_crosswalk
+from chartwise.plans.forms import form_catalog
+from chartwise.session import new_run_dir, staged
 from chartwise.sources import crosswalk as cw
 from chartwise.sources.crosswalk import CROSSWALK_PARSE_SQL
+from chartwise.sources.files import write_csv
 from chartwise.sources.tables import Tables
 
 TARGET_COLUMNS = [
@@ -59,6 +62,30 @@ def crosswalk_conflicts(spark: SparkSession, root: str, files=config.CROSSWALK_F
     ).filter(F.col("n_rows") >= 2)
 
 
+def crosswalk_worksheet(spark: SparkSession, root: str, as_of=None, days: int = config.FORMS_DAYS,
+                        out_dir: str | None = None) -> DataFrame:
+    """Every field of the active forms with its present targets and how often it was charted in ``days`` days.
+
+    One row per field and target; a field without targets has one row. The worksheet is also written to
+    ``out_dir`` as header CSV, for the keepers of the crosswalks to fill in.
+    """
+    as_of = temporal.resolve_as_of(spark, as_of)
+    key = ["cerner_form", "cerner_section", "event_code"]
+    fields = form_catalog(spark, root, as_of, prefix="").filter("event_cd is not null").groupBy(
+        F.col("form_name").alias("cerner_form"), F.col("section").alias("cerner_section"), F.col("event_cd").alias("event_code"),
+    ).agg(F.min("event_code_display").alias("cerner_event_display"))
+    target = ["epic_exam_area", "epic_data_element", "epic_cui", "epic_format"]
+    targets = crosswalk_targets(spark, root).select(*key, *target).distinct()
+    flat = flatten_event_tree_frames(Tables(spark, root).clinical_event, as_of, days)
+    used = flat.groupBy(*[F.col(c).alias(k) for c, k in zip(("form_name", "section_name", "event_cd"), key)]).agg(
+        F.count("*").alias("n_results"))
+    sheet = fields.join(used, key, "left").join(targets, key, "left").select(
+        "cerner_form", "cerner_section", "cerner_event_display", "event_code", *target, F.coalesce("n_results", F.lit(0)).alias("n_results"))
+    sheet = staged(sheet, "worksheet")
+    write_csv(sheet, out_dir or new_run_dir(spark, "worksheet-csv"))
+    return sheet
+
+
 def _matched_keys(flat: DataFrame) -> DataFrame:
     return flat.select(
         F.col("event_cd").alias("event_code"), F.col("form_name").alias("cerner_form"),

@@ -42,14 +42,16 @@ def suggest_targets(training: DataFrame, queries: DataFrame, key_cols, top: int
     ``training`` has ``result_title``, ``result_val`` and the target columns;
     ``queries`` has ``key_cols``, ``result_title`` and ``result_val``.
     """
-    train = _features(training).select(*TARGET, F.explode("_feat").alias("feature"))
-    model = train.groupBy("feature", *TARGET).agg(F.count(F.lit(1)).alias("c"))
-    per_target = train.groupBy(*TARGET).agg(F.count(F.lit(1)).alias("n_t"))
+    # Targets may lack a part. Structs with equal parts are equal, NULL ones included.
+    training = training.withColumn("target", F.struct(*TARGET))
+    train = _features(training).select("target", F.explode("_feat").alias("feature"))
+    model = train.groupBy("feature", "target").agg(F.count(F.lit(1)).alias("c"))
+    per_target = train.groupBy("target").agg(F.count(F.lit(1)).alias("n_t"))
     n_vocab = train.select("feature").distinct().count()
     n_rows = training.count()
-    rows_per_target = training.groupBy(*TARGET).agg(F.count(F.lit(1)).alias("rows_t"))
-    stats = per_target.join(rows_per_target, TARGET).select(
-        *TARGET,
+    rows_per_target = training.groupBy("target").agg(F.count(F.lit(1)).alias("rows_t"))
+    stats = per_target.join(rows_per_target, "target").select(
+        "target",
         F.log(F.col("n_t") + F.lit(n_vocab)).alias("log_norm"),
         F.log(F.col("rows_t") / F.lit(max(n_rows, 1))).alias("log_prior"),
     )
@@ -60,11 +62,11 @@ def suggest_targets(training: DataFrame, queries: DataFrame, key_cols, top: int
         "_k", "feature"
     ).agg(F.count(F.lit(1)).alias("w"))
     weight = qf.groupBy("_k").agg(F.sum("w").alias("w_total"))
-    shared = qf.join(model, "feature").groupBy("_k", *TARGET).agg(
+    shared = qf.join(model, "feature").groupBy("_k", "target").agg(
         F.sum(F.col("w") * F.log(F.col("c") + 1)).alias("s_shared")
     )
-    scored = shared.join(weight, "_k").join(stats, TARGET).select(
-        "_k", *TARGET,
+    scored = shared.join(weight, "_k").join(stats, "target").select(
+        "_k", "target.*",
         (F.col("s_shared") - F.col("w_total") * F.col("log_norm") + F.col("log_prior")).alias("score"),
     )
     w = Window.partitionBy("_k").orderBy(
