@@ -488,7 +488,7 @@ def conversion_audit(spark: SparkSession, root: str, as_of=None, file: str = con
                      days: int = config.EXAM_DAYS) -> DataFrame:
     """Rows surviving each stage of one conversion and rows dropped per reason.
 
-    One pass over the flattened rows: each row carries the number of
+    The tree is flattened once and written down.  Each row carries the number of
     crosswalk rows it matches, whether its patient is excluded and how many
     live record and visit numbers it has; the stage counts are sums of
     those weights.
@@ -496,7 +496,7 @@ def conversion_audit(spark: SparkSession, root: str, as_of=None, file: str = con
     as_of = temporal.resolve_as_of(spark, as_of)
     t = Tables(spark, root)
     mapping = usable_crosswalk(t.code_map_csv, file)
-    flat = flatten_event_tree_frames(t.clinical_event, as_of, days)
+    flat = staged(flatten_event_tree_frames(t.clinical_event, as_of, days), "flattened")
     mult = mapping.groupBy(
         F.col("cerner_form").alias("form_name"), F.col("cerner_section").alias("section_name"),
         F.col("event_code").alias("event_cd"),
@@ -530,10 +530,9 @@ def conversion_audit(spark: SparkSession, root: str, as_of=None, file: str = con
             for s in AUDIT_STAGES[:-1]
         ])).alias("s")
     ).select("s.*")
-    kind = "exam" if file == config.EXAM_MAP else "prescription"
-    output = _convert_tables(spark, root, file, _rules(kind), as_of, days).agg(
-        F.lit("output").alias("stage"), F.count(F.lit(1)).alias("n_rows")
-    )
+    # Merging gives one row per key, whatever the values.
+    extracted = extract_patients(map_results(flat, mapping), t.person, t.person_alias, t.encntr_alias, as_of)
+    output = extracted.select(*OUTPUT_KEYS).distinct().agg(F.lit("output").alias("stage"), F.count(F.lit(1)).alias("n_rows"))
     return stages.unionByName(output)
 
 
