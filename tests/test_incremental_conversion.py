@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from chartwise.plans.conversion import exam_conversion
-from chartwise.streaming.incremental_conversion import maintain_exam_conversion
+from chartwise.streaming.incremental_conversion import EventStore, maintain_exam_conversion
 from helpers import (
     AS_OF, ENCNTR_ALIAS_SCHEMA, EVENT_SCHEMA, LINES_SCHEMA, OPEN, PERSON_ALIAS_SCHEMA, PERSON_SCHEMA, crosswalk_lines, write,
 )
@@ -56,3 +56,20 @@ def test_target_follows_the_feed(spark, hospital):
     check({"V1": "red; red"}, "2026-06-25 08:00:00")  # one result has expired by then
     check({"V1": "red; red", "V2": "old"})
     check({}, "2026-09-01 08:00:00")
+
+
+def test_store_opens_only_what_a_batch_touches(spark, table_dir):
+    """Made-up rows: 40 visits with a form, a section and a result each; one result belongs to another visit."""
+    rows = [event(3 * v + k, 100 * v + k, 100 * v + max(k - 1, 0), v, 1, "Exam") for v in range(1, 41) for k in range(3)]
+    rows.append(event(900, 903, 401, 7, 1, "Exam"))
+    frame = spark.createDataFrame(rows, EVENT_SCHEMA)
+    store = EventStore(spark, table_dir, 32, frame.schema)
+    store.add(frame, 0)
+    store.add(frame.filter("encntr_id = 4"), 1)
+    store.add(frame.filter("encntr_id = 4"), 1)  # the second batch arrives twice
+    assert store.everything().count() == 121 + 3
+    late = frame.filter("event_id = 903")
+    assert {r.id for r in store.forms_changed(late).collect()} == {903, 401, 400}
+    found = store.of_visits(spark.createDataFrame([(4,)], "encntr_id long"))
+    assert {400, 401, 402, 903} <= {r.event_id for r in found.collect()}
+    assert found.count() < 40
