@@ -10,21 +10,25 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import uuid
 from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from mmap import mmap
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from chartwise.llm.texts import bound_batches, texts
-from chartwise.llm.transducer import Transducer, compile_words
+from chartwise.llm.transducer import Transducer, compile_words, map_file
+from chartwise.session import shared_dir, staged
 from chartwise.sources.tables import read_table
 
 # Words compiled into the transducer, and the longest of them in bytes.
@@ -34,7 +38,7 @@ LEXICON_BYTES = 24
 MEMO_WORDS = 250_000
 BLOCK_CHARS = 500_000
 
-SPACE = "\t-\r \x85\xa0  -     　"
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 SPACE_RUN = re.compile(r"\s\s|\0")
 # How byte-level tokenizers of this family split a word before merging.
@@ -71,7 +75,7 @@ class Encoder:
     The tokenizer file's ids must follow the order of its merges; words are then merged by id.
     """
 
-    def __init__(self, path: str, lexicon: bytes | None = None):
+    def __init__(self, path: str, lexicon: bytes | mmap | None = None):
         self.pieces, added = byte_pieces(Tokenizer.from_file(path))
         self.added = {content: array("I", [i]).tobytes() for i, content in added.items()}
         self.special = re.compile(f"({'|'.join(map(re.escape, self.added))})") if added else None
@@ -130,7 +134,11 @@ def decode(ids: list[int], pieces: list[bytes]) -> str:
 
 
 def frequent_words(docs: DataFrame, words: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent words of all texts that are short enough for the lexicon."""
+    """The most frequent words of all texts that are short enough for the lexicon, at most ``words``.
+
+    The counts are written once. A histogram of them gives the count that a word needs, and only words
+    above it are collected, however many tasks hold them. Words seen once are left out.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
@@ -149,8 +157,16 @@ def frequent_words(docs: DataFrame, words: int = LEXICON_WORDS) -> list[str]:
 
     counted = docs.select("text").mapInArrow(count, "word string, n bigint")
     short = counted.filter((F.octet_length("word") <= LEXICON_BYTES) & (F.col("word") != ""))
-    top = short.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(words)
-    return [r["word"] for r in top.collect()]
+    totals = short.groupBy("word").agg(F.sum("n").alias("n")).filter("n > 1")
+    # Sixteen classes for every doubling of the count.
+    classed = staged(totals.withColumn("level", F.floor(F.log2("n") * 16).cast("int")), "word-counts")
+    needed, held = None, 0
+    for row in classed.groupBy("level").count().orderBy(F.desc("level")).collect():
+        held += row["count"]
+        if held > words:
+            break
+        needed = row["level"]
+    return [] if needed is None else [r["word"] for r in classed.filter(F.col("level") >= needed).select("word").collect()]
 
 
 def compile_lexicon(words: list[str], path: str) -> bytes:
@@ -158,6 +174,18 @@ def compile_lexicon(words: list[str], path: str) -> bytes:
     return compile_words({word.encode(): merge(word) for word in words})
 
 
+def ship(spark: SparkSession, block: bytes) -> str:
+    """Send ``block`` to every machine as a file; returns its name for ``SparkFiles.get``."""
+    name = f"lexicon-{uuid.uuid4().hex}"
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(f"{shared_dir(spark)}/{name}")
+    out = path.getFileSystem(context._jsc.hadoopConfiguration()).create(path)
+    out.write(bytearray(block))
+    out.close()
+    context.addFile(path.toString())
+    return name
+
+
 TOKENS = "struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>"
 
 
@@ -170,11 +198,11 @@ def token_digests(docs: DataFrame, path: str) -> DataFrame:
     ``text``; other columns are ignored.
     """
     bound_batches(docs.sparkSession)
-    lexicon = docs.sparkSession.sparkContext.broadcast(compile_lexicon(frequent_words(docs), path))
+    lexicon = ship(docs.sparkSession, compile_lexicon(frequent_words(docs), path))
 
     @F.arrow_udf(TOKENS)
     def digests(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(path, lexicon.value)
+        encoder = Encoder(path, map_file(SparkFiles.get(lexicon)))
         decimal = [str(i) for i in range(len(encoder.pieces))]
         for column in columns:
             rows = []

@@ -2,7 +2,7 @@
 
 Words that end alike share states. Each transition carries a number, and the numbers along a
 word add up to the word's place in a table of id lists. Everything lies in one block of 32-bit
-integers that is memory-mapped and read in place; many words are looked up at once, byte by byte.
+integers that is memory-mapped and read in place, so all workers of a machine share one copy; many words are looked up at once, byte by byte.
 """
 
 from __future__ import annotations
@@ -72,13 +72,17 @@ def compile_words(entries: dict[bytes, list[int]]) -> bytes:
     return np.concatenate([np.array([len(a) for a in arrays], np.uint32), *arrays]).tobytes()
 
 
+def map_file(path: str) -> mmap.mmap:
+    """The content of a file, read-only and shared with other processes."""
+    with open(path, "rb") as file:
+        return mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+
+
 class Transducer:
     """Looks words up in a block made by ``compile_words``."""
 
-    def __init__(self, block: bytes):
-        mapped = mmap.mmap(-1, len(block))
-        mapped.write(block)
-        whole = np.frombuffer(mapped, np.uint32)
+    def __init__(self, block: bytes | mmap.mmap):
+        whole = np.frombuffer(block, np.uint32)
         ends = np.cumsum([6, *whole[:6]])
         self.keys, self.targets, self.steps, self.finals, self.starts, self.ids = (
             whole[a:b] for a, b in zip(ends[:-1], ends[1:]))

@@ -115,3 +115,11 @@ def test_one_more_shard_moves_few_documents():
 def test_shards_of_odd_tables(odd_ids, no_docs):
     assert shards.assign_shards(odd_ids, 2).count() == 5
     assert shards.assign_shards(no_docs, 8).count() == 0
+
+
+def test_lexicon_takes_words_above_a_count(spark):
+    rows = [("x " * 40 + "yy " * 9 + "zz " * 3 + "once",), (None,), ("y" * 30,)]
+    docs = spark.createDataFrame(rows, "text string")
+    assert set(tokens.frequent_words(docs)) == {" x", " yy", " zz"}
+    assert set(tokens.frequent_words(docs, words=2)) == {" x", " yy"}
+    assert tokens.frequent_words(docs.filter("false")) == []
