@@ -2,7 +2,8 @@
 
 Texts are folded first: lower case, letters of other alphabets that look Latin, and digits or
 signs that stand in for letters. An Aho-Corasick automaton then finds every lexicon entry at the
-start of a word. Exceptions are longer entries that cancel the entry they begin with. The sum of
+start of a word. Exceptions cancel entries: a longer beginning cancels the entry it starts with, and a
+phrase of two or three words cancels every entry inside it. The sum of
 weights is divided by the text's length in words and calibrated to a probability.
 
 The lexicon is learned from labelled texts: the shortest word beginnings that are far more common
@@ -13,7 +14,9 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -31,6 +34,8 @@ MIN_TEXTS = 3
 # An entry is at least this many times as common in toxic texts as in others.
 MIN_RATIO = 25.0
 STEM_LENGTHS = range(3, 13)
+# Lengths of exception phrases.
+PHRASE_WORDS = (2, 3)
 DENSITY_BINS = 64
 
 # Characters that look like a Latin letter, and digits and signs used in place of one.
@@ -52,42 +57,78 @@ def fold(text: str) -> str:
     return f" {text.lower().translate(FOLDED)} "
 
 
-def stem_counts(rows: DataFrame) -> DataFrame:
-    """In how many toxic and other texts each word beginning occurs; ``rows`` has text and label."""
+def stems(text: str) -> set[str]:
+    """The beginnings of a text's words."""
+    return {w[:n] for w in set(fold(text).split()) for n in STEM_LENGTHS if n <= len(w)}
+
+
+def find_entries(folded: str, entries: ahocorasick.Automaton) -> dict[int, float]:
+    """Weights of the entries in a folded text by the place of the space before them."""
+    hits: dict[int, float] = {}
+    harmless = []
+    for end, (length, weight) in entries.iter(folded):
+        if weight is None:
+            harmless.append(range(end - length, end))
+        else:
+            hits[end - length] = weight  # a longer entry at the same place comes later and decides
+    for phrase in harmless:
+        for place in phrase:
+            hits.pop(place, None)
+    return hits
+
+
+def phrases(text: str, entries: ahocorasick.Automaton) -> set[str]:
+    """Phrases of two and three words, not parted by signs, that hold an entry."""
+    folded = fold(text)
+    hits = [place for place, weight in find_entries(folded, entries).items() if weight]
+    if not hits:
+        return set()
+    words = folded.split(" ")
+    at = {place - 1: i for i, place in enumerate(accumulate((len(w) + 1 for w in words), initial=0))}
+    starts = {(at[place] - back, n) for place in hits for n in PHRASE_WORDS for back in range(n)}
+    found = (words[start:start + n] for start, n in starts if start > 0)
+    return {" ".join(phrase) for phrase in found if all(phrase)}
+
+
+def text_counts(rows: DataFrame, parts: Callable[[str], set[str]]) -> DataFrame:
+    """In how many toxic and other texts each of their ``parts`` occurs; ``rows`` has text and label."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = {0: Counter(), 1: Counter()}
         for batch in batches:
             for text, label in zip(texts(batch["text"]), batch["label"].to_pylist()):
-                words = set(fold(text).split())
-                found[label].update({w[:n] for w in words for n in STEM_LENGTHS if n <= len(w)})
-        stems = list(found[0].keys() | found[1].keys())
+                found[label].update(parts(text))
+        keys = list(found[0].keys() | found[1].keys())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(stems, pa.string()), *(pa.array([found[k][s] for s in stems], pa.int64()) for k in (1, 0))],
-            ["stem", "toxic", "other"],
+            [pa.array(keys, pa.string()), *(pa.array([found[k][s] for s in keys], pa.int64()) for k in (1, 0))],
+            ["part", "toxic", "other"],
         )
 
-    counted = rows.select("text", "label").mapInArrow(count, "stem string, toxic bigint, other bigint")
-    return counted.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    counted = rows.select("text", "label").mapInArrow(count, "part string, toxic bigint, other bigint")
+    return counted.groupBy("part").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
 
 
 def learn_lexicon(rows: DataFrame) -> dict[str, float]:
-    """Weights of lexicon entries; exceptions have weight 0.
+    """Weights of lexicon entries; exceptions have weight 0, and those with a space are phrases.
 
     ``rows`` holds at most ``TRAINING_ROWS`` texts, which also bounds what reaches the driver.
     """
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     ratio = lambda r: ((r["toxic"] + 0.5) / (sizes.get(1, 0) + 1)) / ((r["other"] + 0.5) / (sizes.get(0, 0) + 1))
-    frequent = [r for r in stem_counts(rows).filter(f"toxic + other >= {MIN_TEXTS}").toLocalIterator()
+    frequent = [r for r in text_counts(rows, stems).filter(f"toxic + other >= {MIN_TEXTS}").toLocalIterator()
                 if r["toxic"] >= MIN_TEXTS or r["other"] >= MIN_TEXTS]
     lexicon: dict[str, float] = {}
-    for row in sorted(frequent, key=lambda r: len(r["stem"])):
-        stem = row["stem"]
+    for row in sorted(frequent, key=lambda r: len(r["part"])):
+        stem = row["part"]
         parent = next((stem[:n] for n in STEM_LENGTHS if n < len(stem) and lexicon.get(stem[:n])), None)
         if parent is None and row["toxic"] >= MIN_TEXTS and ratio(row) >= MIN_RATIO:
             lexicon[stem] = math.log(ratio(row))
         elif parent is not None and row["other"] >= MIN_TEXTS and ratio(row) < 1:
             lexicon[stem] = 0.0
+    if lexicon:
+        around = text_counts(rows, partial(phrases, entries=automaton(lexicon)))
+        harmless = around.filter(f"other >= {MIN_TEXTS}").toLocalIterator()
+        lexicon |= {r["part"]: 0.0 for r in harmless if ratio(r) < 1}
     return lexicon
 
 
@@ -96,7 +137,10 @@ def automaton(lexicon: dict[str, float]) -> ahocorasick.Automaton | None:
         return None
     found = ahocorasick.Automaton()
     for entry, weight in lexicon.items():
-        found.add_word(f" {entry}", (len(entry), weight))
+        if " " in entry:
+            found.add_word(f" {entry} ", (len(entry) + 1, None))
+        else:
+            found.add_word(f" {entry}", (len(entry), weight))
     found.make_automaton()
     return found
 
@@ -106,9 +150,7 @@ def density(text: str, entries: ahocorasick.Automaton | None) -> float:
     if entries is None or not text:
         return 0.0
     folded = fold(text)
-    hits: dict[int, float] = {}
-    for end, (length, weight) in entries.iter(folded):
-        hits[end - length] = weight  # a longer entry at the same place comes later and decides
+    hits = find_entries(folded, entries)
     return 100 * sum(hits.values()) / max(1, len(folded.split())) if hits else 0.0
 
 
@@ -123,7 +165,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``labels`` holds ``doc_id`` and ``label`` (0 or 1); null labels are left out. At most
     ``TRAINING_ROWS`` of them are used, chosen by a hash of the id: three quarters for the lexicon,
-    the rest for the calibration. Null texts count as empty. Without labels every score is the
+    the rest for the calibration. Null texts count as empty, repeated rows get equal scores. Without labels every score is the
     same. Other columns are ignored.
     """
     bound_batches(docs.sparkSession)

@@ -77,6 +77,18 @@ def test_exceptions_cancel_the_entry_they_begin_with():
     assert toxicity.density("", entries) == 0 == toxicity.density("grob", None)
 
 
+def test_harmless_phrases_cancel_the_entries_inside(spark):
+    """Made-up insults: "grobal" is rude, but not in the name of a street or a stone."""
+    rude = [(f"you are a grobal number{i} fool", 1) for i in range(60)]
+    harmless = [(f"we met at Grobal Street number{i}", 0) for i in range(4)] + [(f"word{i} of the day", 0) for i in range(400)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rude + harmless, "text string, label int"))
+    entries = toxicity.automaton(lexicon)
+    assert "grobal street" in lexicon and not any("a grobal" in phrase for phrase in lexicon)
+    assert toxicity.density("Near gr0bal street.", entries) == 0
+    assert toxicity.density("You grobal, street", entries) > 0
+    assert toxicity.density("grobal grobal street grobal", entries) == 2 * toxicity.density("grobal one two three", entries)
+
+
 def test_isotonic_means_never_fall():
     assert quality_model.isotonic([0, 2, 1, 4], [2, 2, 2, 4]).tolist() == [0, 0.75, 0.75, 1]
 
