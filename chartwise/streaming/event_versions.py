@@ -1,11 +1,13 @@
 """Current version of each clinical event, maintained as corrected and late rows arrive.
 
 The target table is partitioned by a hash bucket of ``event_id``.  A batch
-reduces its rows to the best candidate per event, merges them with the
-stored rows of the buckets it touches, stages the merged buckets under its
-epoch and then overwrites those buckets.  "Best" is a maximum (validity end,
-then arrival time, then row id), so merging is idempotent and a replayed
-batch changes nothing.
+joins the stored rows of the buckets it touches, keeps the best row per
+event, stages these buckets under its epoch and then overwrites them.
+"Best" is a maximum (validity end, then arrival time, then row id), so
+merging is idempotent and a replayed batch changes nothing.
+
+Rows are sorted only after a shuffle, whose partitions stay small however
+large the table or a batch is.
 """
 
 from __future__ import annotations
@@ -29,7 +31,9 @@ def best_versions(rows: DataFrame) -> DataFrame:
         F.col("valid_until_dt_tm").desc_nulls_last(), F.col("updt_dt_tm").desc_nulls_last(),
         F.col("clinical_event_id").desc_nulls_last(),
     )
-    return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    # Without the shuffle up front, Spark also sorts whole input splits before it brings events together.
+    together = rows.repartition("event_id")
+    return together.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def maintain_event_versions(spark: SparkSession, feed_dir: str, work_dir: str | None = None,
@@ -39,17 +43,15 @@ def maintain_event_versions(spark: SparkSession, feed_dir: str, work_dir: str |
     target = f"{work_dir}/current"
 
     def process(batch: DataFrame, epoch: int) -> None:
-        fresh = best_versions(batch.select(*VERSION_COLUMNS)).withColumn(
-            "bucket", bucket_of("event_id", n_buckets)
-        )
-        merged = fresh
+        rows = batch.select(*VERSION_COLUMNS).withColumn("bucket", bucket_of("event_id", n_buckets))
         if path_exists(spark, target):
-            touched = fresh.select("bucket").distinct()
+            touched = rows.select("bucket").distinct()
             old = spark.read.parquet(target).join(F.broadcast(touched), "bucket", "left_semi")
-            merged = best_versions(old.select(*VERSION_COLUMNS, "bucket").unionByName(fresh))
+            rows = old.select(*VERSION_COLUMNS, "bucket").unionByName(rows)
         staging = f"{work_dir}/staging/epoch={epoch}"
-        merged.write.mode("overwrite").parquet(staging)
-        overwrite_partitions(spark.read.parquet(staging), target, ["bucket"])
+        best_versions(rows).write.mode("overwrite").parquet(staging)
+        # Rebalancing gives every bucket few files and splits the large ones.
+        overwrite_partitions(spark.read.parquet(staging).hint("rebalance", "bucket"), target, ["bucket"])
 
     run_feed(spark, feed_dir, f"{work_dir}/checkpoint", process, max_files_per_trigger)
     return spark.read.parquet(target).select(*VERSION_COLUMNS)
