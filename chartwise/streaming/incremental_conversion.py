@@ -89,7 +89,8 @@ class EventStore:
     def links(self, ids: DataFrame, by_parent: bool) -> DataFrame:
         """Index entries of the events in ``ids`` (a column ``id``), or of their children."""
         found = self._buckets(self.index, ids, "id").filter(F.col("by_parent") == by_parent)
-        return found.join(ids, "id", "left_semi")
+        # Index rows are narrow and many fall to one task: it keeps the ids and lets the index pass, sorting neither.
+        return found.join(ids.hint("shuffle_hash"), "id", "left_semi")
 
     def everything(self) -> DataFrame:
         return self._read(self.events).drop("epoch", "part")

@@ -73,3 +73,19 @@ def test_store_opens_only_what_a_batch_touches(spark, table_dir):
     found = store.of_visits(spark.createDataFrame([(4,)], "encntr_id long"))
     assert {400, 401, 402, 903} <= {r.event_id for r in found.collect()}
     assert found.count() < 40
+
+
+def test_index_is_not_sorted(spark, table_dir):
+    """Made-up rows: forms with a section each."""
+    rows = [event(2 * v + k, 10 * v + k, 10 * v, v, 1, "Exam") for v in range(1, 9) for k in range(2)]
+    frame = spark.createDataFrame(rows, EVENT_SCHEMA)
+    store = EventStore(spark, table_dir, 4, frame.schema)
+    store.add(frame, 0)
+    ids = spark.createDataFrame([(10,), (20,)], "id long")
+    below = store.links(ids, by_parent=True)
+    assert sorted(r.event_id for r in below.collect()) == [10, 11, 20, 21]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were many ids
+    try:
+        assert "Sort" not in store.links(ids, by_parent=True)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
